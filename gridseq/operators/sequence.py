@@ -11,7 +11,7 @@ A ``NULL`` predicate counts as false everywhere.
 
 from __future__ import annotations
 
-from typing import Iterator, Sequence
+from typing import Any, Iterator, Tuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridseq.functions.columns import col_of, lit_or_col, seconds_between
+from gridseq.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def _names(cols) -> list:
@@ -224,7 +227,7 @@ def capped_toggle(df: DataFrame, keys, order, item, cap,
            T.StructField("remaining", T.LongType())])
     keep = [f.name for f in out_schema.fields[:-3]]
 
-    def fold(key, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state = None
         last_seq = None
         for pdf in batches:
