@@ -110,7 +110,7 @@ def ordered_steps(df: DataFrame, keys, order, step_index, n_steps: int,
         out = out.withColumn(name, F.min(F.when(cond, F.col(seq_col))).over(whole))
         accepted.append(name)
         prev = name
-    at_step = F.element_at(F.array(*[F.col(a) for a in accepted]), F.col(index_col) + 1)
+    at_step = F.try_element_at(F.array(*[F.col(a) for a in accepted]), (F.col(index_col) + 1).cast("int"))
     keep = (F.col(index_col).between(0, n_steps - 1)) & (F.col(seq_col) == at_step)
     out = out.filter(keep).drop(*accepted)
     if seq_col == "_os_seq":
