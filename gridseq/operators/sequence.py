@@ -11,7 +11,7 @@ A ``NULL`` predicate counts as false everywhere.
 
 from __future__ import annotations
 
-from typing import Any, Iterator, Tuple
+from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -196,6 +196,12 @@ class CappedToggleState:
         return action, len(self.active)
 
 
+def sorted_runs(pdf: pd.DataFrame, keys: list) -> list:
+    """Row-wise group keys of a batch, nulls as None (so equal keys compare equal)."""
+    cols = [pdf[k].to_numpy(dtype=object, na_value=None) for k in keys]
+    return list(zip(*cols)) if len(cols) > 1 else cols[0].tolist()
+
+
 def capped_toggle(df: DataFrame, keys, order, item, cap,
                   item_col: str = "_ct_item") -> DataFrame:
     """Switch items on and off under a per-key quota of ``cap`` active items.
@@ -206,20 +212,18 @@ def capped_toggle(df: DataFrame, keys, order, item, cap,
     item are dropped. ``keys`` and ``order`` are column names; ``cap`` is a
     number or a column constant within a key.
 
-    The fold is not associative, so it runs as a grouped pandas function.
-    Rows reach Python already sorted (one shuffle by ``keys``, one sort by
-    ``keys + order``) and are consumed as an iterator of Arrow batches, so a
-    key's memory is its active set (at most ``cap`` items), not its rows.
+    The fold is not associative, so it runs in Python: rows are shuffled once
+    by ``keys``, sorted by ``keys + order`` within each partition, and folded
+    by ``mapInPandas`` one Arrow batch at a time, resetting the state when the
+    key changes. Memory is one key's active set (at most ``cap`` items) and
+    the per-row cost carries no per-group pandas overhead.
     """
     keys = _names(keys)
     order = _names(order)
     prepared = (df.withColumn(item_col, col_of(item))
                   .filter(F.col(item_col).isNotNull())
                   .withColumn("_ct_cap", lit_or_col(cap).cast("long")))
-    ordered = (prepared.repartition(*keys)
-                       .sortWithinPartitions(*keys, *order)
-                       # Taken after the sort: lets the fold check its input order.
-                       .withColumn("_ct_seq", F.monotonically_increasing_id()))
+    ordered = prepared.repartition(*keys).sortWithinPartitions(*keys, *order)
     out_schema = T.StructType(
         [f for f in prepared.schema.fields if f.name not in (item_col, "_ct_cap")]
         + [T.StructField("action", T.StringType()),
@@ -227,27 +231,21 @@ def capped_toggle(df: DataFrame, keys, order, item, cap,
            T.StructField("remaining", T.LongType())])
     keep = [f.name for f in out_schema.fields[:-3]]
 
-    def fold(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = None
-        last_seq = None
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state = object(), None
         for pdf in batches:
             if pdf.empty:
                 continue
-            seqs = pdf["_ct_seq"].to_numpy()
-            if (last_seq is not None and seqs[0] < last_seq) or (seqs[1:] < seqs[:-1]).any():
-                raise RuntimeError("capped_toggle received a group out of order")
-            last_seq = seqs[-1]
-            if state is None:
-                state = CappedToggleState(pdf["_ct_cap"].iloc[0])
-            acts, counts = [], []
-            for it in pdf[item_col].tolist():
+            acts, counts, remaining = [], [], []
+            for key, it, cap_v in zip(sorted_runs(pdf, keys),
+                                      pdf[item_col].to_numpy(dtype=object, na_value=None),
+                                      pdf["_ct_cap"].tolist()):
+                if key != current:
+                    current, state = key, CappedToggleState(cap_v)
                 a, c = state.apply(it)
                 acts.append(a)
                 counts.append(c)
-            out = pdf[keep].copy()
-            out["action"] = acts
-            out["active_count"] = pd.Series(counts, dtype="int64", index=pdf.index)
-            out["remaining"] = state.cap - out["active_count"]
-            yield out
+                remaining.append(state.cap - c)
+            yield pdf[keep].assign(action=acts, active_count=counts, remaining=remaining)
 
-    return ordered.groupBy(*keys).applyInPandas(fold, out_schema)
+    return ordered.mapInPandas(fold, out_schema)

@@ -7,15 +7,16 @@ mines. Rounds without a valid played layout are left out of every replay.
 
 The replay (reveals blocked by flags, flags blocked by reveals, flags capped
 at ``mines_num``, the round ending on a mine or on the last safe reveal) is a
-non-associative fold, so it runs as a grouped pandas function per round.
-Rows are shuffled once by ``(game_id, round)``, sorted, and streamed to
-Python in Arrow batches: a round's memory is its board (at most
-``height x width`` cells), never its click count.
+non-associative fold, so it runs in Python: rows are shuffled once by
+``(game_id, round)``, sorted within each partition, and folded by
+``mapInPandas`` one Arrow batch at a time. A round's memory is its board (at
+most ``height x width`` cells), never its click count, and there is no
+per-round pandas overhead.
 """
 
 from __future__ import annotations
 
-from typing import Any, Iterator, Tuple
+from typing import Iterator
 
 import numpy as np
 import pandas as pd
@@ -184,33 +185,60 @@ class MinesweeperRound:
         return (self.end_us - self.start_us) // 1_000_000
 
 
-def _replay_rounds(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    state = None
-    header = None
-    has_rows = False
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            if r.hdr == 0:
-                header = r
-                state = MinesweeperRound(r.height, r.width, r.mines_num, r.mine_idx)
-                continue
-            has_rows = True
-            if state is None:
-                return
-            ts_us = None if pd.isna(r.ts_us) else int(r.ts_us)
-            idx = None if pd.isna(r.idx) else int(r.idx)
-            state.apply(int(r.kind), idx, int(r.seq), ts_us)
-    if state is None or not has_rows:
-        return
-    yield pd.DataFrame([{
-        "game_id": int(key[0]), "round": int(key[1]), "board_id": int(header.board_id),
-        "height": int(header.height), "width": int(header.width),
-        "mines_num": int(header.mines_num), "outcome": state.outcome,
+def _summary(key, header, state) -> dict:
+    return {
+        "game_id": int(key[0]), "round": int(key[1]), "board_id": int(header["board_id"]),
+        "height": int(header["height"]), "width": int(header["width"]),
+        "mines_num": int(header["mines_num"]), "outcome": state.outcome,
         "reveals": len(state.revealed), "flags": len(state.flagged),
         "end_seq": state.end_seq, "elapsed_s": state.elapsed_s(),
         "revealed": sorted(state.revealed), "flagged": sorted(state.flagged),
         "mine_idx": sorted(state.mines),
-    }]).astype({"end_seq": "Int64", "elapsed_s": "Int64"})
+    }
+
+
+def _replay_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold partitions sorted by (game_id, round, hdr, seq, move_id), one round at a time.
+
+    A round's header row (its played layout) sorts first; rounds without one
+    are skipped, as are rounds whose only row is the header.
+    """
+    current, header, state, has_rows = None, None, None, False
+    out = []
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        keys = list(zip(pdf["game_id"].tolist(), pdf["round"].tolist()))
+        hdr = pdf["hdr"].tolist()
+        kinds = pdf["kind"].to_numpy(dtype=object, na_value=None)
+        idxs = pdf["idx"].to_numpy(dtype=object, na_value=None)
+        seqs = pdf["seq"].to_numpy(dtype=object, na_value=None)
+        tss = pdf["ts_us"].to_numpy(dtype=object, na_value=None)
+        for i, key in enumerate(keys):
+            if key != current:
+                if state is not None and has_rows:
+                    out.append(_summary(current, header, state))
+                current, header, state, has_rows = key, None, None, False
+            if hdr[i] == 0:
+                header = {c: pdf[c].iat[i] for c in ("board_id", "height", "width", "mines_num")}
+                state = MinesweeperRound(header["height"], header["width"], header["mines_num"],
+                                         pdf["mine_idx"].iat[i])
+                continue
+            has_rows = True
+            if state is not None:
+                state.apply(int(kinds[i]), None if idxs[i] is None else int(idxs[i]),
+                            int(seqs[i]), None if tss[i] is None else int(tss[i]))
+        if out:
+            yield _summary_frame(out)
+            out = []
+    if state is not None and has_rows:
+        out.append(_summary(current, header, state))
+    if out:
+        yield _summary_frame(out)
+
+
+def _summary_frame(rows: list) -> pd.DataFrame:
+    return pd.DataFrame(rows).astype({"end_seq": "Int64", "elapsed_s": "Int64"})
 
 
 def minesweeper_clicks(t: Tables) -> DataFrame:
@@ -238,7 +266,7 @@ def replay(t: Tables) -> DataFrame:
     rows = (clicks.unionByName(headers, allowMissingColumns=True)
                   .repartition(*ROUND)
                   .sortWithinPartitions(*ROUND, "hdr", "seq", "move_id"))
-    return rows.groupBy(*ROUND).applyInPandas(_replay_rounds, REPLAY_SCHEMA)
+    return rows.mapInPandas(_replay_partitions, REPLAY_SCHEMA)
 
 
 @job

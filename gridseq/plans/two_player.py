@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from gridseq.functions.columns import share
 from gridseq.functions.frames import attach
 from gridseq.operators.grid import line_runs, run_completions
+from gridseq.session import materialize
 from gridseq.plans.clicks import GAME_ORDER, clean_clicks, known_games, on_board
 from gridseq.sources.tables import Tables, job
 
@@ -56,7 +57,12 @@ def judged_moves(t: Tables) -> DataFrame:
 
     Adds ``ord`` (position in the game), ``accepted``, ``reason``, ``value``,
     ``step``, ``wins`` and ``win_step`` (the round's winning step, if any).
+    Built once per ``Tables``.
     """
+    return t.derived("judged_moves", lambda: _judge(t))
+
+
+def _judge(t: Tables) -> DataFrame:
     clicks = clean_clicks(t, variants=TWO_PLAYER)
     game_w = Window.partitionBy("game_id").orderBy(*GAME_ORDER)
     rows = (clicks.withColumn("ord", F.row_number().over(game_w))
@@ -94,6 +100,9 @@ def judged_moves(t: Tables) -> DataFrame:
     rows = rows.withColumn("_cstep", F.when(F.col("_cand"),
                                             F.count_if(F.col("_cand")).over(round_w).cast("long")))
     rows = rows.withColumn("_cvalue", ((F.col("_cstep") - 1) % 2 + first_value()).cast("long"))
+    # The rows feed both the win search and the verdicts: write them once
+    # (keeping the game_id partitioning) rather than recompute the windows.
+    rows = materialize(rows)
     run_len = F.when(is_c4, F.col("connect")).otherwise(F.col("height"))
     cands = rows.filter(F.col("_cand")).select(*ROUND, "row", "col", F.col("_cvalue").alias("value"),
                                                F.col("_cstep").alias("step"),

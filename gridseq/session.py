@@ -41,17 +41,32 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     A cluster names a shared folder there; jobs read it and never invent a
-    machine-local one. Only when the setting is absent (a local session, as in
-    tests) is a fresh scratch folder created and recorded in the session.
+    machine-local one. Only when the setting is absent on a local session
+    (as in tests) is a fresh scratch folder created and recorded.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
-        spark.sparkContext.setCheckpointDir(current)
         return current
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    named = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.checkpoint.dir", None)
+    if named:
+        sc.setCheckpointDir(named)
+        return sc.getCheckpointDir() or named
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="gridseq-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    sc.setCheckpointDir(folder)
     return folder
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return a DataFrame reading it.
+
+    Used where one intermediate feeds several branches of a plan: the
+    branches read the written data instead of recomputing it, and the
+    lineage is cut, so a lost executor does not replay the upstream stages.
+    Partitioning and ordering of ``df`` are kept.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

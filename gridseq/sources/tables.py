@@ -61,6 +61,13 @@ class Tables:
         self.path = path.rstrip("/")
         self._cache: dict[str, DataFrame] = {}
 
+    def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Build an intermediate once per ``Tables`` object and reuse it."""
+        key = "derived:" + name
+        if key not in self._cache:
+            self._cache[key] = build()
+        return self._cache[key]
+
     def location(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
