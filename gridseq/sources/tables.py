@@ -61,6 +61,17 @@ class Tables:
         self.path = path.rstrip("/")
         self._cache: dict[str, DataFrame] = {}
 
+    def replacing(self, **tables: DataFrame) -> "Tables":
+        """A copy reading the same folder but with some tables replaced.
+
+        Used to run a job over a subset or a newer snapshot of one table
+        (for example the clicks received so far) with the others unchanged.
+        """
+        other = Tables(self.spark, self.path)
+        other._cache.update({k: v for k, v in self._cache.items() if not k.startswith("derived:")})
+        other._cache.update(tables)
+        return other
+
     def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build an intermediate once per ``Tables`` object and reuse it."""
         key = "derived:" + name
