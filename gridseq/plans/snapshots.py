@@ -34,17 +34,19 @@ def _checks(t: Tables) -> DataFrame:
     balance_ok = (first == second) | (first == second + 1)
 
     def floating(r):
+        """Row ``r`` holds a piece whose present element directly below is null."""
         row = F.try_element_at(cells, (r + 1).cast("int"))
         below = F.try_element_at(cells, (r + 2).cast("int"))
-        idx = F.sequence(F.lit(0).cast("long"), F.greatest(F.size(row).cast("long"), F.lit(0).cast("long")) - 1)
-        return F.exists(F.filter(idx, lambda c: c < F.size(row)), lambda c: (
-            F.try_element_at(row, (c + 1).cast("int")).isNotNull()
-            & F.try_element_at(below, (c + 1).cast("int")).isNull()))
+        width = F.least(F.coalesce(F.size(row), F.lit(0)), F.coalesce(F.size(below), F.lit(0)))
+        return F.exists(F.sequence(F.lit(1), F.greatest(width, F.lit(1))), lambda c: (
+            (c <= width)
+            & F.try_element_at(row, c).isNotNull()
+            & F.try_element_at(below, c).isNull()))
 
     last = F.size(cells).cast("long") - 2
     gravity = F.when(~is_c4, F.lit(True)).otherwise(
-        ~F.coalesce(F.exists(F.sequence(F.lit(0).cast("long"), F.greatest(last, F.lit(-1).cast("long"))),
-                             floating), F.lit(False)))
+        ~F.coalesce(F.exists(F.sequence(F.lit(0).cast("long"), F.greatest(last, F.lit(0).cast("long"))),
+                             lambda r: (r <= last) & floating(r)), F.lit(False)))
     return (s.withColumn("shape_ok", shape_ok)
              .withColumn("values_ok", F.coalesce(values_ok, F.lit(True)))
              .withColumn("pieces", pieces)

@@ -134,3 +134,4 @@ def test_explode_and_densify_round_trip(spark):
     assert back.count() == 6
     empty = densify_grid(cells.filter("false"), "g", "value", 2, 3, fill=0)
     assert empty.count() == 0
+
