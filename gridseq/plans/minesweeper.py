@@ -29,7 +29,7 @@ from gridseq.functions.frames import attach
 from gridseq.operators.audit import reconcile_flags
 from gridseq.operators.grid import explode_grid, grid_cells, neighbor_count
 from gridseq.operators.sequence import capped_toggle, coverage_completion, take_until
-from gridseq.plans.clicks import GAME_ORDER, clean_clicks, known_games, on_board
+from gridseq.plans.clicks import CLEAN_CLICKS_SQL, GAME_ORDER, clean_clicks, known_games, on_board
 from gridseq.sources.tables import Tables, job
 from gridseq.functions.shipping import ship_with_tasks
 
@@ -506,3 +506,48 @@ def minesweeper_time_percentiles(t: Tables) -> DataFrame:
     p = nearest_rank(won, "board_id", "elapsed_s", {"p50": 50, "p90": 90})
     return p.select("board_id", F.col("n").cast("long").alias("wins"), "p50", "p90",
                     F.col("min_v").alias("min_s"), F.col("max_v").alias("max_s"))
+
+
+# --- reference SQL (DuckDB) used by the tests ---------------------------------
+
+VALIDATE_MINE_LAYOUTS_SQL = """
+WITH kg AS (SELECT g.game_id, b.height, b.width, b.mines_num FROM games g
+            JOIN boards b USING (board_id) WHERE b.variant = 'minesweeper'),
+l AS (SELECT ml.*, kg.height, kg.width, kg.mines_num,
+             row_number() OVER (PARTITION BY ml.game_id, ml.round ORDER BY ml.created_ts, ml.layout_id) AS rn,
+             count(*) OVER (PARTITION BY ml.game_id, ml.round) AS copies,
+             first(ml.mines) OVER (PARTITION BY ml.game_id, ml.round
+                                   ORDER BY ml.created_ts, ml.layout_id) AS chosen
+      FROM mine_layouts ml JOIN kg USING (game_id)),
+c AS (SELECT game_id, round, bool_or(mines IS DISTINCT FROM chosen) AS conflicting FROM l GROUP BY ALL),
+m AS (SELECT *, list_sum(list_transform(mines, lambda r: coalesce(len(list_filter(r, lambda x: x)), 0)))::BIGINT
+                  AS mine_count,
+             len(mines) = height AND NOT list_bool_or(list_transform(mines, lambda r:
+                 r IS NULL OR len(r) != width OR len(list_filter(r, lambda x: x IS NULL)) > 0)) AS shape_ok
+      FROM l WHERE rn = 1)
+SELECT m.game_id, m.round, layout_id, created_ts, coalesce(shape_ok, false) AND mine_count = mines_num AS valid,
+       copies::BIGINT AS copies, mine_count, conflicting
+FROM m JOIN c USING (game_id, round)
+"""
+
+MINE_LAYOUT_CELLS_SQL = """
+WITH r AS (SELECT layout_id, unnest(mines) AS inner_arr, generate_subscripts(mines, 1) - 1 AS row_i
+           FROM mine_layouts)
+SELECT layout_id, row_i::BIGINT AS "row", (generate_subscripts(inner_arr, 1) - 1)::BIGINT AS col,
+       unnest(inner_arr) AS is_mine
+FROM r
+"""
+
+SEEDED_MINE_LAYOUTS_SQL = "WITH " + CLEAN_CLICKS_SQL + """,
+sg AS (SELECT g.game_id, g.seed, b.height, b.width, b.mines_num FROM games g JOIN boards b USING (board_id)
+       WHERE b.variant = 'minesweeper' AND g.seed IS NOT NULL),
+rs AS (SELECT game_id, count(*) FILTER (WHERE is_restart) AS restarts FROM clean GROUP BY game_id),
+rounds AS (SELECT sg.*, unnest(range(0, coalesce(rs.restarts, 0) + 1)) AS round
+           FROM sg LEFT JOIN rs USING (game_id)),
+cells AS (SELECT game_id, seed, round, width, mines_num, unnest(range(0, height * width)) AS i
+          FROM rounds),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY game_id, round ORDER BY
+             md5(seed::VARCHAR || ':' || round::VARCHAR || ':' || i::VARCHAR), i) AS rk FROM cells)
+SELECT game_id, round::BIGINT AS round, (i // width)::BIGINT AS "row", (i % width)::BIGINT AS col
+FROM ranked WHERE rk <= mines_num
+"""
