@@ -249,3 +249,48 @@ def capped_toggle(df: DataFrame, keys, order, item, cap,
             yield pdf[keep].assign(action=acts, active_count=counts, remaining=remaining)
 
     return ordered.mapInPandas(fold, out_schema)
+
+
+def flag_streaks(df: DataFrame, keys, order, flag, min_len: int, bucket,
+                 start_cols=()) -> DataFrame:
+    """Maximal runs of consecutive rows (per key, in ``order``) where ``flag`` holds.
+
+    Returns ``(keys, length, start)`` for runs of at least ``min_len`` rows;
+    ``start`` is a struct of ``order`` and ``start_cols`` of the run's first
+    row. A null flag ends a run like false.
+
+    ``bucket`` is a column that never decreases along ``order`` (for example
+    the hour of a timestamp leading the order). Runs are found inside
+    ``(keys, bucket)`` partitions, so one huge key is spread over its buckets;
+    runs that cross bucket edges are stitched on a per-bucket summary (one row
+    per key and bucket), which is all that is ever ordered per key.
+    """
+    keys, order = _names(keys), _names(order)
+    start = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in start_cols])
+    rows = (df.withColumn("_fs_on", _flag(flag)).withColumn("_fs_b", col_of(bucket))
+              .withColumn("_fs_start", start))
+    in_bucket = Window.partitionBy(*keys, "_fs_b").orderBy(*order)
+    rows = rows.withColumn("_fs_breaks", F.count_if(~F.col("_fs_on")).over(
+        in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = (rows.filter(F.col("_fs_on"))
+                .groupBy(*keys, "_fs_b", "_fs_breaks")
+                .agg(F.count(F.lit(1)).alias("length"), F.min("_fs_start").alias("start")))
+    per_bucket = rows.groupBy(*keys, "_fs_b").agg(
+        F.count_if(~F.col("_fs_on")).alias("_fs_nb"), F.min("_fs_start").alias("_fs_first"))
+    runs = runs.join(per_bucket, keys + ["_fs_b"])
+    lead = F.col("_fs_breaks") == 0
+    trail = F.col("_fs_breaks") == F.col("_fs_nb")
+    inner = runs.filter(~lead & ~trail & (F.col("length") >= min_len))
+    # Stitch runs touching bucket edges: chain c collects the trailing run of the
+    # c-th bucket that has a break, every all-true bucket after it and the leading
+    # run of the next bucket with a break.
+    edges = per_bucket.withColumn("_fs_chain", F.count_if(F.col("_fs_nb") > 0).over(
+        Window.partitionBy(*keys).orderBy("_fs_b").rowsBetween(Window.unboundedPreceding, -1)))
+    edge_runs = runs.filter(lead | trail).join(edges.select(*keys, "_fs_b", "_fs_chain"),
+                                               keys + ["_fs_b"])
+    chain = F.when(trail & (F.col("_fs_nb") > 0), F.col("_fs_chain") + 1).otherwise(F.col("_fs_chain"))
+    stitched = (edge_runs.withColumn("_fs_c", chain)
+                         .groupBy(*keys, "_fs_c")
+                         .agg(F.sum("length").alias("length"), F.min("start").alias("start")))
+    return (inner.select(*keys, "length", "start")
+                 .unionByName(stitched.filter(F.col("length") >= min_len).select(*keys, "length", "start")))
