@@ -30,6 +30,7 @@ from gridseq.operators.audit import reconcile_flags
 from gridseq.operators.grid import explode_grid, grid_cells, neighbor_count
 from gridseq.operators.sequence import capped_toggle, coverage_completion, take_until
 from gridseq.plans.clicks import CLEAN_CLICKS_SQL, GAME_ORDER, clean_clicks, known_games, on_board
+from gridseq.session import materialize
 from gridseq.sources.tables import Tables, job
 from gridseq.functions.shipping import ship_with_tasks
 
@@ -256,7 +257,14 @@ def replay(t: Tables) -> DataFrame:
     """Replay every Minesweeper round that has a valid played layout.
 
     One row per round with a non-restart click: the REPLAY_SCHEMA columns.
+    Several jobs use the result in more than one branch, so it is built once
+    per ``Tables`` and written to the checkpoint folder (one small row per
+    round) instead of being replayed per branch.
     """
+    return t.derived("minesweeper_replay", lambda: materialize(_replay(t)))
+
+
+def _replay(t: Tables) -> DataFrame:
     clicks = minesweeper_clicks(t).select(
         *ROUND, F.lit(1).alias("hdr"), "seq", "move_id", "kind", "idx",
         F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),

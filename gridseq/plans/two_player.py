@@ -172,29 +172,34 @@ def tic_tac_toe_results(t: Tables) -> DataFrame:
 
 
 def round_boards(t: Tables) -> DataFrame:
-    """Per two-player round: board size and ``moves``, its accepted moves by step.
+    """Per two-player round: board size, ``moves`` (accepted moves by step) and
+    ``board_cells`` (row-major, one entry per cell: the move on it or null).
 
-    One aggregation on the ``game_id`` partitioning; a round's list is bounded
-    by its board (each cell is accepted at most once).
+    One aggregation on the ``game_id`` partitioning; both arrays are bounded
+    by the board (each cell is accepted at most once).
     """
     j = judged_moves(t)
     mv = F.struct((F.col("row") * F.col("width") + F.col("col")).alias("idx"),
                   F.col("step"), F.col("value"), F.col("seq"), F.col("row"), F.col("col"))
-    return (j.groupBy(*ROUND, "board_id", "variant", "height", "width")
-             .agg(F.sort_array(F.collect_list(F.when(F.col("accepted"), mv))).alias("_moves"))
-             .withColumn("moves", F.array_sort(F.col("_moves"),
-                                               lambda a, b: (a["step"] - b["step"]).cast("int")))
-             .drop("_moves"))
+    b = (j.groupBy(*ROUND, "board_id", "variant", "height", "width")
+          .agg(F.collect_list(F.when(F.col("accepted"), mv)).alias("_moves"))
+          .withColumn("moves", F.array_sort(F.col("_moves"),
+                                            lambda a, c: (a["step"] - c["step"]).cast("int")))
+          .drop("_moves"))
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col("height") * F.col("width") - 1),
+                        lambda i: F.try_element_at(F.filter(F.col("moves"), lambda m: m["idx"] == i),
+                                                   F.lit(1)))
+    return b.withColumn("board_cells", cells)
 
 
-def _cell_at(moves, idx):
-    return F.try_element_at(F.filter(moves, lambda m: m["idx"] == idx), F.lit(1))
+def _cell_at(cells, idx):
+    return F.try_element_at(cells, (idx + 1).cast("int"))
 
 
-def board_matrix(moves, height, width, upto=None):
-    """``height x width`` matrix of the values in ``moves`` (optionally steps <= upto)."""
+def board_matrix(cells, height, width, upto=None):
+    """``height x width`` matrix of the values in ``cells`` (optionally steps <= upto)."""
     def cell(r, c):
-        m = _cell_at(moves, r * width + c)
+        m = _cell_at(cells, r * width + c)
         v = m["value"]
         return v if upto is None else F.when(m["step"] <= upto, v)
     return F.transform(F.sequence(F.lit(0).cast("long"), height - 1),
@@ -207,16 +212,16 @@ def final_board_matrix(t: Tables) -> DataFrame:
     """Each two-player round's final board as a dense matrix, null where empty."""
     b = round_boards(t)
     return b.select(*ROUND, "board_id",
-                    board_matrix(F.col("moves"), F.col("height"), F.col("width")).alias("board"))
+                    board_matrix(F.col("board_cells"), F.col("height"), F.col("width")).alias("board"))
 
 
 @job
 def board_replay(t: Tables) -> DataFrame:
     """The board after every accepted two-player move, for move-by-move review."""
     b = round_boards(t)
-    per_move = b.select(*ROUND, "height", "width", "moves", F.explode("moves").alias("m"))
+    per_move = b.select(*ROUND, "height", "width", "board_cells", F.explode("moves").alias("m"))
     return per_move.select(*ROUND, F.col("m.step").alias("step"), F.col("m.seq").alias("seq"),
-                           board_matrix(F.col("moves"), F.col("height"), F.col("width"),
+                           board_matrix(F.col("board_cells"), F.col("height"), F.col("width"),
                                         upto=F.col("m.step")).alias("board"))
 
 
@@ -360,7 +365,7 @@ def _snapshot_games(t: Tables) -> DataFrame:
 def snapshot_consistency(t: Tables) -> DataFrame:
     """Compare each saved two-player board with the board replayed from the clicks."""
     snaps = _snapshot_games(t)
-    boards = round_boards(t).select(*ROUND, "moves")
+    boards = round_boards(t).select(*ROUND, "moves", "board_cells")
     j = snaps.join(boards, ROUND, "left").withColumn(
         "moves", F.coalesce(F.col("moves"), F.array().cast(boards.schema["moves"].dataType)))
     replay_steps = F.least(F.col("steps"), F.size("moves").cast("long"))
@@ -369,7 +374,7 @@ def snapshot_consistency(t: Tables) -> DataFrame:
 
     def differs(i):
         r, c = (i / w).cast("long"), i % w
-        m = _cell_at(F.col("moves"), i)
+        m = _cell_at(F.col("board_cells"), i)
         replayed = F.when(m["step"] <= F.col("replay_steps"), m["value"])
         inner = F.try_element_at(F.col("cells"), (r + 1).cast("int"))
         saved = F.try_element_at(inner, (c + 1).cast("int"))

@@ -106,3 +106,34 @@ def test_results_consistent_with_validation(spark, data_root, folder):
     for r in res.collect():
         assert r.steps == steps.get((r.game_id, r.round), 0)
         assert (r.outcome == "win") == (r.win_seq is not None)
+
+
+def test_snapshot_consistency_matches_python_replay(spark, sf001):
+    t = Tables(spark, sf001)
+    j = two_player.judged_moves(t).filter("accepted").select(
+        "game_id", "round", "step", "row", "col", "value").collect()
+    moves = {}
+    for m in j:
+        moves.setdefault((m.game_id, m.round), []).append(m)
+    games = {g.game_id: (g.variant, g.height, g.width) for g in
+             t.games.join(t.boards, "board_id").filter(F.col("variant").isin("connect4", "tictactoe"))
+             .select("game_id", "variant", "height", "width").collect()}
+    expected = {}
+    for s in t.snapshots.collect():
+        if s.game_id not in games:
+            continue
+        variant, h, w = games[s.game_id]
+        ms = sorted(moves.get((s.game_id, s.round), []), key=lambda m: m.step)[:s.steps]
+        board = {(m.row, m.col): m.value for m in ms}
+        bad = 0
+        for r in range(h):
+            for c in range(w):
+                row = s.cells[r] if r < len(s.cells) else None
+                saved = row[c] if row is not None and c < len(row) else None
+                bad += saved != board.get((r, c))
+        first = 1 if variant == "connect4" else 0
+        expected[s.snapshot_id] = (len(ms), bad, bad == 0 and len(ms) == s.steps,
+                                   s.turn == first + len(ms) % 2)
+    got = {r.snapshot_id: (r.replay_steps, r.mismatched_cells, r.matches, r.turn_ok)
+           for r in two_player.snapshot_consistency(t).collect()}
+    assert got == expected
