@@ -6,9 +6,10 @@ game, one per ``move_id`` (an upload retry repeats a click with a later
 lower-cased and ``round`` numbered (restart rows strictly before the click).
 
 Physical plan: ``moves`` is shuffled once, by ``game_id``, for the join with
-``games``; the copy removal and the round numbering are windows over the same
-partitioning and one sort by ``(game_id, seq, move_id, received_ts)``. Every
-per-game or per-round step downstream reuses that partitioning.
+``games``; the copy removal (per ``(game_id, move_id)``, earliest
+``received_ts``) and the round numbering (in ``(seq, move_id)`` order) are
+windows over the same partitioning. Every per-game or per-round step
+downstream reuses that partitioning.
 """
 
 from __future__ import annotations
@@ -51,12 +52,12 @@ def clean_clicks(t: Tables, require_board: bool = True, variants=None,
                            "action", "row", "col", *extra_cols)
     games = known_games(t, require_board, variants)
     joined = moves.join(games, "game_id")
-    # Copies of a click share game_id and seq, so after sorting by
-    # (seq, move_id, received_ts) they are adjacent and the earliest is first.
-    by_copy = Window.partitionBy("game_id").orderBy("seq", "move_id", "received_ts")
-    first_copy = (joined.withColumn("_cc_prev", F.lag("move_id").over(by_copy))
-                        .filter(F.col("_cc_prev").isNull() | (F.col("_cc_prev") != F.col("move_id")))
-                        .drop("_cc_prev")
+    # One row per move_id: its earliest copy. Copies of a click belong to its
+    # game, so this window runs on the game_id partitioning of the join.
+    by_copy = Window.partitionBy("game_id", "move_id").orderBy("received_ts")
+    first_copy = (joined.withColumn("_cc_rn", F.row_number().over(by_copy))
+                        .filter(F.col("_cc_rn") == 1)
+                        .drop("_cc_rn")
                         .withColumn("action", norm_text("action")))
     return split_on_reset(first_copy, "game_id", GAME_ORDER, F.col("action") == "restart",
                           episode_col="round", flag_col="is_restart", reset_opens=False)
