@@ -559,3 +559,46 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY game_id, round ORDER BY
 SELECT game_id, round::BIGINT AS round, (i // width)::BIGINT AS "row", (i % width)::BIGINT AS col
 FROM ranked WHERE rk <= mines_num
 """
+
+_TRUTH_CLICKS_SQL = "WITH " + CLEAN_CLICKS_SQL + """,
+lay AS (SELECT game_id, round, mines FROM (
+          SELECT ml.*, row_number() OVER (PARTITION BY ml.game_id, ml.round
+                                          ORDER BY ml.created_ts, ml.layout_id) AS rn
+          FROM mine_layouts ml) WHERE rn = 1),
+valid AS (SELECT lay.*, kg.height, kg.width, kg.mines_num, kg.board_id FROM lay
+          JOIN kg USING (game_id)
+          WHERE kg.variant = 'minesweeper' AND len(mines) = kg.height
+            AND NOT list_bool_or(list_transform(mines, lambda r: r IS NULL OR len(r) != kg.width
+                                   OR len(list_filter(r, lambda x: x IS NULL)) > 0))
+            AND list_sum(list_transform(mines, lambda r: len(list_filter(r, lambda x: x))))
+                = kg.mines_num),
+cr AS (SELECT c.move_id, c.game_id, c.round, c.seq, c."row", c.col, v.board_id, v.height,
+              v.width, v.mines_num, v.mines[c."row" + 1][c.col + 1] AS is_mine
+       FROM clean c JOIN valid v USING (game_id, round)
+       WHERE c.action = 'click' AND c."row" BETWEEN 0 AND v.height - 1
+         AND c.col BETWEEN 0 AND v.width - 1)
+"""
+
+CLICKS_UNTIL_MINE_SQL = _TRUTH_CLICKS_SQL + """
+SELECT move_id, game_id, round, seq, "row", col, is_mine FROM (
+  SELECT *, coalesce(sum(is_mine::INT) OVER (PARTITION BY game_id, round ORDER BY seq, move_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS mines_before FROM cr)
+WHERE mines_before = 0
+"""
+
+FIRST_CLICK_DEATHS_SQL = _TRUTH_CLICKS_SQL + """
+SELECT board_id, count(*)::BIGINT AS rounds, count(*) FILTER (WHERE is_mine)::BIGINT AS deaths,
+       count(*) FILTER (WHERE is_mine)::DOUBLE / count(*) AS share
+FROM (SELECT *, row_number() OVER (PARTITION BY game_id, round ORDER BY seq, move_id) AS rn FROM cr)
+WHERE rn = 1 GROUP BY board_id
+"""
+
+MINESWEEPER_CLEAR_POINT_SQL = _TRUTH_CLICKS_SQL + """,
+n AS (SELECT *, row_number() OVER (PARTITION BY game_id, round ORDER BY seq, move_id) AS clicks,
+             row_number() OVER (PARTITION BY game_id, round, "row", col ORDER BY seq, move_id) AS touch
+      FROM cr),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY game_id, round ORDER BY seq, move_id) AS k
+           FROM n WHERE touch = 1 AND NOT is_mine)
+SELECT game_id, round, move_id, seq, clicks::BIGINT AS clicks FROM firsts
+WHERE k = height * width - mines_num
+"""

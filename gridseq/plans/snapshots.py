@@ -91,3 +91,14 @@ def snapshot_full_lines(t: Tables) -> DataFrame:
     cells = explode_grid(s.select("snapshot_id", "height", "cells"), ["snapshot_id", "height"],
                          "cells", "value")
     return full_lines(cells, ["snapshot_id"], "value", F.col("height"))
+
+
+# --- reference SQL (DuckDB) used by the tests ---------------------------------
+
+SNAPSHOT_CELLS_SQL = """
+WITH r AS (SELECT snapshot_id, unnest(cells) AS inner_arr, generate_subscripts(cells, 1) - 1 AS row_i
+           FROM snapshots)
+SELECT snapshot_id, row_i::BIGINT AS "row", (generate_subscripts(inner_arr, 1) - 1)::BIGINT AS col,
+       unnest(inner_arr) AS value
+FROM r
+"""
