@@ -1,9 +1,9 @@
 """Structured Streaming forms of the click ingestion and the live results."""
 
 from gridseq.streaming.clicks import (
-    click_stream, first_seen_moves, run_first_seen_moves, run_prefix_job,
+    click_stream, first_seen_moves, stream_first_seen, run_first_seen_moves, run_prefix_job,
     run_stream_daily_activity, run_stream_game_results, run_stream_ingest,
 )
 
-__all__ = ["click_stream", "first_seen_moves", "run_first_seen_moves", "run_prefix_job",
+__all__ = ["click_stream", "first_seen_moves", "stream_first_seen", "run_first_seen_moves", "run_prefix_job",
            "run_stream_daily_activity", "run_stream_game_results", "run_stream_ingest"]

@@ -15,6 +15,35 @@ PYTHON_OK = {"minesweeper_results", "flag_actions", "layout_zero_regions", "hand
              "minesweeper_time_percentiles", "board_outcome_mix", "client_outcome_mix",
              "layout_difficulty"}
 
+JOBS_EXTRA = {
+    "arrival_lag_profile": clicks.arrival_lag_profile,
+    "duplicate_click_report": clicks.duplicate_click_report,
+    "tic_tac_toe_results": two_player.tic_tac_toe_results,
+    "final_board_matrix": two_player.final_board_matrix, "board_replay": two_player.board_replay,
+    "connect_four_runs": two_player.connect_four_runs,
+    "first_mover_advantage": two_player.first_mover_advantage,
+    "connect_four_opening_stats": two_player.connect_four_opening_stats,
+    "rejected_click_rates": two_player.rejected_click_rates,
+    "validate_mine_layouts": minesweeper.validate_mine_layouts,
+    "mine_layout_cells": minesweeper.mine_layout_cells,
+    "flag_reconciliation": minesweeper.flag_reconciliation,
+    "minesweeper_final_display": minesweeper.minesweeper_final_display,
+    "minesweeper_clear_point": minesweeper.minesweeper_clear_point,
+    "first_click_deaths": minesweeper.first_click_deaths,
+    "layout_difficulty": minesweeper.layout_difficulty,
+    "seeded_mine_layouts": minesweeper.seeded_mine_layouts,
+    "minesweeper_time_percentiles": minesweeper.minesweeper_time_percentiles,
+    "player_leaderboard": players.player_leaderboard, "player_first_win": players.player_first_win,
+    "active_day_streaks": players.active_day_streaks,
+    "audit_sample_games": players.audit_sample_games,
+    "flag_accuracy_by_player": players.flag_accuracy_by_player,
+    "board_outcome_mix": reports.board_outcome_mix,
+    "approx_time_percentiles": reports.approx_time_percentiles,
+    "approx_top_cells": reports.approx_top_cells,
+    "snapshot_cells": snapshots.snapshot_cells,
+    "snapshot_full_lines": snapshots.snapshot_full_lines,
+}
+
 JOBS = {
     "daily_activity": clicks.daily_activity, "round_summary": clicks.round_summary,
     "round_assignment": clicks.round_assignment, "click_heatmap": clicks.click_heatmap,
@@ -35,6 +64,7 @@ JOBS = {
     "client_outcome_mix": reports.client_outcome_mix,
     "approx_daily_players": reports.approx_daily_players,
     "validate_snapshots": snapshots.validate_snapshots,
+    **JOBS_EXTRA,
 }
 
 
