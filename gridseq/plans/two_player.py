@@ -73,7 +73,8 @@ def _judge(t: Tables) -> DataFrame:
     level = F.col("height") - 1 - F.col("row")
 
     # Tic-tac-toe: a cell fills at its first valid click.
-    cell_w = Window.partitionBy("game_id", "round", "row", "col")
+    # Keyed (game_id, round, col, row) so its sort also serves the column windows below.
+    cell_w = Window.partitionBy("game_id", "round", "col", "row")
     rows = rows.withColumn("_first_on_cell",
                            F.min(F.when(F.col("valid"), F.col("ord"))).over(cell_w))
 
