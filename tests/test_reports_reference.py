@@ -1,0 +1,264 @@
+"""Aggregate jobs recomputed with pandas from their inputs (sf0.01)."""
+
+import math
+import unicodedata
+from collections import defaultdict
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from gridseq.plans import minesweeper, players, reports, snapshots, two_player
+from gridseq.sources.tables import Tables
+
+
+@pytest.fixture(scope="module")
+def t(spark, sf001):
+    return Tables(spark, sf001)
+
+
+@pytest.fixture(scope="module")
+def pd_tables(sf001):
+    # Nullable integer dtypes keep 64-bit ids exact where a column has nulls.
+    return {n: pd.read_parquet(f"{sf001}/{n}.parquet", dtype_backend="numpy_nullable")
+            for n in ("boards", "games", "players", "snapshots", "mine_layouts")}
+
+
+@pytest.fixture(scope="module")
+def ms_results(t):
+    return minesweeper.minesweeper_results(t).toPandas()
+
+
+@pytest.fixture(scope="module")
+def two_results(t):
+    return two_player.round_results(t).toPandas()
+
+
+def rows(df, cols):
+    return sorted(tuple(None if (isinstance(v, float) and math.isnan(v)) else
+                        (round(v, 9) if isinstance(v, float) else v) for v in r)
+                  for r in df[cols].itertuples(index=False))
+
+
+def spark_rows(sdf, cols):
+    return rows(sdf.toPandas(), cols)
+
+
+def test_time_percentiles(t, ms_results):
+    won = ms_results[(ms_results.outcome == "win") & ms_results.elapsed_s.notna()]
+    exp = []
+    for b, g in won.groupby("board_id"):
+        v = sorted(int(x) for x in g.elapsed_s)
+        n = len(v)
+        exp.append((b, n, v[math.ceil(0.5 * n) - 1], v[math.ceil(0.9 * n) - 1], v[0], v[-1]))
+    cols = ["board_id", "wins", "p50", "p90", "min_s", "max_s"]
+    assert spark_rows(minesweeper.minesweeper_time_percentiles(t), cols) == sorted(exp)
+
+
+def test_leaderboard_and_first_win(t, ms_results, pd_tables):
+    g = pd_tables["games"][["game_id", "player_id", "opened_ts"]]
+    r = ms_results.merge(g, on="game_id")
+    r = r[r.player_id.notna()].astype({"player_id": "int64", "opened_ts": "datetime64[us]"})
+    p = pd_tables["players"].assign(handle=lambda d: d.handle.astype(object).str.strip(),
+                                    player_id=lambda d: d.player_id.astype("int64"))
+    lr = r[r.player_id.isin(p.player_id)].merge(p[["player_id", "handle"]], on="player_id")
+    per = []
+    for (b, pid, h), grp in lr.groupby(["board_id", "player_id", "handle"]):
+        wins = grp[grp.outcome == "win"]
+        best = wins.elapsed_s.dropna()
+        per.append([b, pid, h, len(grp), len(wins), len(wins) / len(grp),
+                    int(best.min()) if len(best) else None])
+    per = pd.DataFrame(per, columns=["board_id", "player_id", "handle", "rounds", "wins",
+                                     "win_rate", "best_s"])
+    ranked = per[per.best_s.notna()].sort_values(["board_id", "best_s", "wins", "player_id"],
+                                                 ascending=[True, True, False, True])
+    ranked["rank"] = ranked.groupby("board_id").cumcount() + 1
+    per = per.merge(ranked[["board_id", "player_id", "rank"]], how="left")
+    per["rank"] = per["rank"].astype("Int64").astype(object).where(per["rank"].notna(), None)
+    per["best_s"] = per["best_s"].astype(object).where(per["best_s"].notna(), None)
+    cols = ["board_id", "player_id", "handle", "rounds", "wins", "win_rate", "best_s", "rank"]
+    assert spark_rows(players.player_leaderboard(t), cols) == rows(per, cols)
+
+    exp = []
+    for (pid, b), grp in r.groupby(["player_id", "board_id"]):
+        grp = grp.sort_values(["opened_ts", "game_id", "round"]).reset_index(drop=True)
+        won = grp.index[grp.outcome == "win"]
+        if len(won):
+            i = won[0]
+            exp.append((pid, b, len(grp), int((grp.outcome == "win").sum()),
+                        grp.game_id[i], grp["round"][i], i + 1))
+        else:
+            exp.append((pid, b, len(grp), 0, None, None, None))
+    cols = ["player_id", "board_id", "rounds", "wins", "first_win_game_id", "first_win_round",
+            "tries"]
+    got = players.player_first_win(t).toPandas()
+    got = [tuple(None if pd.isna(v) else int(v) for v in r) for r in got[cols].itertuples(index=False)]
+    assert sorted(got, key=repr) == sorted(exp, key=repr)
+
+
+def test_two_player_reports(t, two_results, pd_tables):
+    r = two_results
+    first = np.where(r.variant == "connect4", 1, 0)
+    r = r.assign(first=first)
+    exp = []
+    for b, g in r.groupby("board_id"):
+        wins = g[g.outcome == "win"]
+        fw = int((wins.winner == wins["first"]).sum())
+        sw = len(wins) - fw
+        exp.append((b, len(g), fw, sw, int((g.outcome == "draw").sum()),
+                    int((g.outcome == "open").sum()), fw / (fw + sw) if fw + sw else None))
+    cols = ["board_id", "rounds", "first_wins", "second_wins", "draws", "open", "first_share"]
+    assert spark_rows(two_player.first_mover_advantage(t), cols) == rows(pd.DataFrame(exp, columns=cols), cols)
+
+    c4 = r[(r.variant == "connect4") & r.first_column.notna()]
+    exp = []
+    for (b, fc), g in c4.groupby(["board_id", "first_column"]):
+        fw = int((g.winner == 1).sum())
+        exp.append((b, int(fc), len(g), fw, int((g.winner == 2).sum()),
+                    int((g.outcome == "draw").sum()), int((g.outcome == "open").sum()), fw / len(g)))
+    cols = ["board_id", "first_column", "rounds", "first_wins", "second_wins", "draws", "open",
+            "first_win_rate"]
+    assert spark_rows(two_player.connect_four_opening_stats(t), cols) == \
+        rows(pd.DataFrame(exp, columns=cols), cols)
+
+
+def test_rejected_click_rates(t):
+    j = (two_player.judged_moves(t).filter("player_id is not null")
+         .select("player_id", "variant", "accepted", "reason").toPandas())
+    exp = []
+    reasons = ["after_end", "not_click", "bad_cell", "occupied", "unsupported"]
+    for (pid, v), g in j.groupby(["player_id", "variant"]):
+        acc = int(g.accepted.sum())
+        exp.append((pid, v, len(g), acc, *[int((g.reason == x).sum()) for x in reasons],
+                    (len(g) - acc) / len(g)))
+    cols = ["player_id", "variant", "judged", "accepted", *reasons, "refused_share"]
+    assert spark_rows(two_player.rejected_click_rates(t), cols) == \
+        rows(pd.DataFrame(exp, columns=cols), cols)
+
+
+def test_outcome_mixes(t, two_results, ms_results, pd_tables):
+    allr = pd.concat([two_results[["game_id", "round", "board_id", "variant", "outcome"]],
+                      ms_results[["game_id", "round", "board_id", "outcome"]].assign(variant="minesweeper")])
+    exp = []
+    for b, g in allr.groupby("board_id"):
+        for o, n in g.outcome.value_counts().items():
+            exp.append((b, o, n, n / len(g)))
+    cols = ["board_id", "outcome", "rounds", "share"]
+    assert spark_rows(reports.board_outcome_mix(t), cols) == rows(pd.DataFrame(exp, columns=cols), cols)
+
+    games = pd_tables["games"].copy()
+    games["client"] = games.client.map(lambda c: c.strip(" ").lower() if isinstance(c, str) else "unknown")
+    j = two_player.judged_moves(t).select("game_id", "accepted").toPandas()
+    refused = j[~j.accepted].groupby("game_id").size()
+    m = allr.merge(games[["game_id", "client", "app_version"]], on="game_id")
+    exp = []
+    for (c, a, v), g in m.groupby(["client", "app_version", "variant"]):
+        ids = g.game_id.unique()
+        exp.append((c, a, v, len(g), int((g.outcome == "win").sum()), int((g.outcome == "fail").sum()),
+                    int((g.outcome == "draw").sum()), int((g.outcome == "open").sum()),
+                    int(refused.reindex(ids).fillna(0).sum())))
+    cols = ["client", "app_version", "variant", "rounds", "wins", "fails", "draws", "open", "refused"]
+    assert spark_rows(reports.client_outcome_mix(t), cols) == rows(pd.DataFrame(exp, columns=cols), cols)
+
+
+def test_approximate_reports_within_bounds(t):
+    spans = reports.round_spans(t).toPandas()
+    spans = spans[spans.elapsed_s.notna()]
+    spans["day"] = pd.to_datetime(spans.started).dt.date
+    got = reports.approx_time_percentiles(t).toPandas().set_index(["board_id", "day"])
+    for (b, d), g in spans.groupby(["board_id", "day"]):
+        v = sorted(int(x) for x in g.elapsed_s)
+        n = len(v)
+        row = got.loc[(b, d)]
+        assert row.rounds == n
+        for x, col in ((50, "p50"), (90, "p90"), (99, "p99")):
+            target = math.ceil(x / 100 * n)
+            ranks = [i + 1 for i, y in enumerate(v) if y == row[col]]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+    from gridseq.plans.clicks import clean_clicks
+    c = clean_clicks(t).filter("player_id is not null and ts is not null") \
+        .select("ts", "variant", "player_id").toPandas()
+    c["day"] = pd.to_datetime(c.ts).dt.date
+    exact = c.groupby(["day", "variant"]).agg(players=("player_id", "nunique"), clicks=("ts", "size"))
+    got = reports.approx_daily_players(t).toPandas().set_index(["day", "variant"])
+    assert len(got) == len(exact)
+    for key, row in exact.iterrows():
+        assert got.loc[key].clicks == row.clicks
+        assert abs(got.loc[key].players - row.players) <= 0.05 * row.players
+
+
+def _zero_regions(grid, w):
+    h = len(grid)
+    mine = {(r, c) for r in range(h) for c in range(w) if grid[r][c]}
+    near = lambda r, c: [(r + a, c + b) for a in (-1, 0, 1) for b in (-1, 0, 1)
+                         if (a or b) and 0 <= r + a < h and 0 <= c + b < w]
+    count = {(r, c): sum(p in mine for p in near(r, c)) for r in range(h) for c in range(w)}
+    zeros = {p for p, n in count.items() if n == 0 and p not in mine}
+    parent = {p: p for p in zeros}
+
+    def find(p):
+        while parent[p] != p:
+            parent[p] = parent[parent[p]]
+            p = parent[p]
+        return p
+    for p in zeros:
+        for q in near(*p):
+            if q in zeros:
+                parent[find(p)] = find(q)
+    groups = defaultdict(list)
+    for p in zeros:
+        groups[find(p)].append(p)
+    regions = {}
+    for members in groups.values():
+        border = {q for p in members for q in near(*p) if q not in zeros and q not in mine}
+        regions[min(r * w + c for r, c in members)] = (len(members), len(border))
+    adjacent_zero = {q for p in zeros for q in near(*p)}
+    isolated = sum(1 for p, n in count.items()
+                   if p not in mine and n > 0 and p not in adjacent_zero)
+    return regions, isolated
+
+
+def test_layout_regions_and_difficulty(t):
+    played = minesweeper.played_layouts(t).select("game_id", "round", "width", "mines",
+                                                  "height", "mines_num").collect()
+    exp_regions, exp_diff = set(), set()
+    for p in played:
+        regions, isolated = _zero_regions([list(r) for r in p.mines], p.width)
+        for rid, (zeros, border) in regions.items():
+            exp_regions.add((p.game_id, p["round"], rid, zeros, border))
+        exp_diff.add((p.game_id, p["round"], len(regions), isolated, len(regions) + isolated,
+                      p.height * p.width - p.mines_num))
+    got = {tuple(r) for r in minesweeper.layout_zero_regions(t).collect()}
+    assert got == exp_regions
+    got = {(r.game_id, r.round, r.openings, r.isolated, r.clicks_needed, r.safe)
+           for r in minesweeper.layout_difficulty(t).collect()}
+    assert got == exp_diff
+
+
+def test_snapshot_lines_and_handles(t, pd_tables):
+    games = pd_tables["games"].merge(pd_tables["boards"], on="board_id")
+    ttt = games[games.variant == "tictactoe"][["game_id", "height", "width"]]
+    snaps = pd_tables["snapshots"].merge(ttt, on="game_id")
+    exp = set()
+    for s in snaps.itertuples():
+        n = s.height
+        cells = [list(r) if r is not None else None for r in s.cells]
+        if s.width != n or len(cells) != n or any(r is None or len(r) != n for r in cells):
+            continue
+        lines = [("h", i, [(i, j) for j in range(n)]) for i in range(n)] + \
+                [("v", j, [(i, j) for i in range(n)]) for j in range(n)] + \
+                [("d", 0, [(i, i) for i in range(n)]), ("a", n - 1, [(i, n - 1 - i) for i in range(n)])]
+        for d, line, pts in lines:
+            vals = {cells[i][j] for i, j in pts}
+            if len(vals) == 1 and None not in vals:
+                exp.add((s.snapshot_id, d, line, vals.pop()))
+    got = {tuple(r) for r in snapshots.snapshot_full_lines(t).collect()}
+    assert got == exp
+
+    keys = defaultdict(list)
+    for p in pd_tables["players"].itertuples():
+        keys[" ".join(unicodedata.normalize("NFKC", p.handle).casefold().split())].append(p.player_id)
+    exp = {(k, len(v), tuple(sorted(v))) for k, v in keys.items() if len(v) >= 2}
+    got = {(r.handle_key, r.players, tuple(r.player_ids)) for r in players.handle_collisions(t).collect()}
+    assert got == exp
