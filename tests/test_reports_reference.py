@@ -91,8 +91,8 @@ def test_leaderboard_and_first_win(t, ms_results, pd_tables):
             exp.append((pid, b, len(grp), 0, None, None, None))
     cols = ["player_id", "board_id", "rounds", "wins", "first_win_game_id", "first_win_round",
             "tries"]
-    got = players.player_first_win(t).toPandas()
-    got = [tuple(None if pd.isna(v) else int(v) for v in r) for r in got[cols].itertuples(index=False)]
+    got = [tuple(r) for r in players.player_first_win(t).select(*cols).collect()]
+    exp = [tuple(None if v is None else int(v) for v in r) for r in exp]
     assert sorted(got, key=repr) == sorted(exp, key=repr)
 
 
