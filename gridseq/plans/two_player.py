@@ -46,24 +46,29 @@ def first_value():
     return F.when(_is_c4(), F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
-def _chain_levels(t: Tables) -> int:
+def _chain_levels(t: Tables, variants) -> int:
     """Rows of the tallest Connect Four board (from the fixed board catalogue)."""
+    if "connect4" not in variants:
+        return 0
     row = t.boards.filter(F.col("variant") == "connect4").agg(F.max("height")).first()
     return int(row[0] or 0)
 
 
-def judged_moves(t: Tables) -> DataFrame:
+def judged_moves(t: Tables, variants=TWO_PLAYER) -> DataFrame:
     """Every non-restart clean click of a two-player round with its verdict.
 
     Adds ``ord`` (position in the game), ``accepted``, ``reason``, ``value``,
     ``step``, ``wins`` and ``win_step`` (the round's winning step, if any).
-    Built once per ``Tables``.
+    ``variants`` restricts the games (the board filter reaches the scan, so a
+    one-game job never shuffles the other game's clicks). Built once per
+    ``Tables`` and variant set.
     """
-    return t.derived("judged_moves", lambda: _judge(t))
+    variants = tuple(sorted(variants))
+    return t.derived("judged_moves:" + ",".join(variants), lambda: _judge(t, variants))
 
 
-def _judge(t: Tables) -> DataFrame:
-    clicks = clean_clicks(t, variants=TWO_PLAYER)
+def _judge(t: Tables, variants) -> DataFrame:
+    clicks = clean_clicks(t, variants=variants)
     game_w = Window.partitionBy("game_id").orderBy(*GAME_ORDER)
     rows = (clicks.withColumn("ord", F.row_number().over(game_w))
                   .filter(~F.col("is_restart"))
@@ -81,7 +86,7 @@ def _judge(t: Tables) -> DataFrame:
     # Connect Four: level L of a column fills at its first valid click after L - 1.
     col_w = Window.partitionBy("game_id", "round", "col")
     fills = []
-    for s in range(_chain_levels(t)):
+    for s in range(_chain_levels(t, variants)):
         cond = F.col("valid") & is_c4 & (level == s)
         if fills:
             cond = cond & (F.col("ord") > F.col(fills[-1]))
@@ -136,9 +141,9 @@ def move_validation(t: Tables) -> DataFrame:
                                   "value", "step", "wins")
 
 
-def round_results(t: Tables, judged: DataFrame | None = None) -> DataFrame:
+def round_results(t: Tables, variants=TWO_PLAYER) -> DataFrame:
     """One row per two-player round with a non-restart click: outcome and counts."""
-    j = judged if judged is not None else judged_moves(t)
+    j = judged_moves(t, variants)
     first = F.col("accepted") & (F.col("step") == 1)
     agg = (j.groupBy(*ROUND, "board_id", "variant", "height", "width")
             .agg(F.count_if(F.col("accepted")).alias("steps"),
@@ -156,7 +161,7 @@ def round_results(t: Tables, judged: DataFrame | None = None) -> DataFrame:
 @job
 def connect_four_results(t: Tables) -> DataFrame:
     """Outcome, winner, steps, winning seq and opening column of every Connect Four round."""
-    r = round_results(t).filter(F.col("variant") == "connect4")
+    r = round_results(t, ("connect4",))
     return r.select("game_id", "round", "board_id", "outcome", "winner", "steps", "win_seq",
                     "first_column")
 
@@ -164,7 +169,7 @@ def connect_four_results(t: Tables) -> DataFrame:
 @job
 def tic_tac_toe_results(t: Tables) -> DataFrame:
     """Outcome, winner, steps, winning seq and opening cell of every tic-tac-toe round."""
-    r = round_results(t).filter(F.col("variant") == "tictactoe")
+    r = round_results(t, ("tictactoe",))
     return r.select("game_id", "round", "board_id", "outcome", "winner", "steps", "win_seq",
                     "first_cell")
 
@@ -226,9 +231,9 @@ def board_replay(t: Tables) -> DataFrame:
                                         upto=F.col("m.step")).alias("board"))
 
 
-def accepted_cells(t: Tables) -> DataFrame:
+def accepted_cells(t: Tables, variants=TWO_PLAYER) -> DataFrame:
     """Accepted moves as a cell table keyed by (game_id, round)."""
-    return (judged_moves(t).filter(F.col("accepted"))
+    return (judged_moves(t, variants).filter(F.col("accepted"))
             .select(*ROUND, "board_id", "variant", "height", "width", "connect",
                     "row", "col", "value", "step", "seq"))
 
@@ -236,7 +241,7 @@ def accepted_cells(t: Tables) -> DataFrame:
 @job
 def connect_four_runs(t: Tables) -> DataFrame:
     """Every maximal run of two or more equal pieces on each Connect Four final board."""
-    cells = accepted_cells(t).filter(F.col("variant") == "connect4")
+    cells = accepted_cells(t, ("connect4",))
     return line_runs(cells, ROUND, "value", 2)
 
 
