@@ -212,7 +212,7 @@ def click_heatmap(t: Tables) -> DataFrame:
                         share(F.col("clicks"), total).alias("share"))
 
 
-# --- reference SQL (DuckDB) used by the tests ---------------------------------
+# --- DuckDB SQL stating the expected results, used by the tests ---------------
 
 CLEAN_CLICKS_SQL = """
 clean AS (

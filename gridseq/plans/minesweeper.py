@@ -516,7 +516,7 @@ def minesweeper_time_percentiles(t: Tables) -> DataFrame:
                     F.col("min_v").alias("min_s"), F.col("max_v").alias("max_s"))
 
 
-# --- reference SQL (DuckDB) used by the tests ---------------------------------
+# --- DuckDB SQL stating the expected results, used by the tests ---------------
 
 VALIDATE_MINE_LAYOUTS_SQL = """
 WITH kg AS (SELECT g.game_id, b.height, b.width, b.mines_num FROM games g

@@ -93,7 +93,7 @@ def snapshot_full_lines(t: Tables) -> DataFrame:
     return full_lines(cells, ["snapshot_id"], "value", F.col("height"))
 
 
-# --- reference SQL (DuckDB) used by the tests ---------------------------------
+# --- DuckDB SQL stating the expected results, used by the tests ---------------
 
 SNAPSHOT_CELLS_SQL = """
 WITH r AS (SELECT snapshot_id, unnest(cells) AS inner_arr, generate_subscripts(cells, 1) - 1 AS row_i

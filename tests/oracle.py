@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB reference SQL over the same Parquet files."""
+"""Compare a Spark result with DuckDB SQL over the same Parquet files."""
 
 import math
 import os

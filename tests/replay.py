@@ -1,6 +1,6 @@
 """Plain-Python, one-click-at-a-time replays of the game rules.
 
-These are deliberately naive references for the Spark jobs: they walk every
+These are deliberately naive expected-result builders for the Spark jobs: they walk every
 round in order and mutate a board, exactly as a game client would.
 """
 

@@ -16,6 +16,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, fn, sql, folder):
+def test_matches_expected_sql(spark, data_root, name, fn, sql, folder):
     path = f"{data_root}/{folder}"
     assert_same(fn(spark, path), sql, path)

@@ -48,7 +48,7 @@ def chosen_layouts(folder):
     return out
 
 
-def reference_results(folder):
+def replayed_results(folder):
     clicks = clean_rounds(folder, "minesweeper")
     layouts = chosen_layouts(folder)
     expected = {}
@@ -91,7 +91,7 @@ def reference_results(folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_results_match_replay(spark, data_root, folder):
     path = f"{data_root}/{folder}"
-    expected = reference_results(path)
+    expected = replayed_results(path)
     got = {(r.game_id, r.round): (r.outcome, r.reveals, r.flags, r.mines_left, r.end_seq, r.elapsed_s)
            for r in minesweeper.minesweeper_results(spark, path).collect()}
     assert set(got) == set(expected)

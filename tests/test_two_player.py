@@ -75,7 +75,7 @@ def test_tic_tac_toe_draw_and_empty_round(spark):
     assert sum(v is not None for row in replay[-1].board for v in row) == 9
 
 
-def _reference(spark, path):
+def _replayed(spark, path):
     t = Tables(spark, path)
     clicks = clean_clicks(t, variants=two_player.TWO_PLAYER).collect()
     expected = {}
@@ -88,7 +88,7 @@ def _reference(spark, path):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_move_validation_matches_replay(spark, data_root, folder):
-    t, expected = _reference(spark, f"{data_root}/{folder}")
+    t, expected = _replayed(spark, f"{data_root}/{folder}")
     got = {r.move_id: (r.accepted, r.reason, r.value, r.step, r.wins)
            for r in two_player.move_validation(t).collect()}
     assert len(got) == len(expected)
