@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from gridseq.functions.columns import share
 from gridseq.functions.frames import attach
-from gridseq.operators.grid import line_runs, run_completions
+from gridseq.operators.grid import grid_cells, line_runs, run_completions
 from gridseq.session import materialize
 from gridseq.plans.clicks import GAME_ORDER, clean_clicks, known_games, on_board
 from gridseq.sources.tables import Tables, job
@@ -270,37 +270,36 @@ def win_cell_frequency(t: Tables) -> DataFrame:
 
     The winning cells of a round are the maximal runs, of length at least the
     run needed to win, that pass through the winning move; tic-tac-toe's are
-    its full lines (runs of ``n``). Counted once per round, densified per
-    board against the catalogue.
+    its full lines (runs of ``n``). The winning move's cell is spread to the
+    round's accepted moves by a window on the existing partitioning, so only
+    won rounds reach the run search and no join is needed. Counted once per
+    round, then laid over each board's full grid from the catalogue.
     """
-    cells = accepted_cells(t)
     k = F.when(_is_c4(), F.col("connect")).otherwise(F.col("height"))
-    won = round_results(t).filter(F.col("outcome") == "win")
-    win_moves = (cells.join(won.select(*ROUND, F.col("win_seq").alias("seq")), ROUND + ["seq"])
-                      .select(*ROUND, F.col("row").alias("wr"), F.col("col").alias("wc")))
-    runs = line_runs(cells.withColumn("k", k), ROUND, "value", F.col("k"),
-                     extra_cols=["k", "board_id"])
-    through = runs.join(win_moves, ROUND)
+    per_round = Window.partitionBy(*ROUND)
+    cells = (judged_moves(t).filter(F.col("accepted"))
+             .withColumn("wr", F.max(F.when(F.col("wins"), F.col("row"))).over(per_round))
+             .withColumn("wc", F.max(F.when(F.col("wins"), F.col("col"))).over(per_round))
+             .filter(F.col("wr").isNotNull())
+             .select(*ROUND, "board_id", "row", "col", "value", k.alias("k"), "wr", "wc"))
+    runs = line_runs(cells, ROUND, "value", F.col("k"), extra_cols=["k", "board_id", "wr", "wc"])
     wr, wc = F.col("wr"), F.col("wc")
-    win_pos = (F.when(F.col("dir") == "h", wc).otherwise(wr))
+    win_pos = F.when(F.col("dir") == "h", wc).otherwise(wr)
     on_line = (F.when(F.col("dir") == "h", wr == F.col("line"))
                 .when(F.col("dir") == "v", wc == F.col("line"))
                 .when(F.col("dir") == "d", wr - wc == F.col("line"))
                 .otherwise(wr + wc == F.col("line")))
-    hit = through.filter(on_line & win_pos.between(F.col("start_pos"),
-                                                   F.col("start_pos") + F.col("length") - 1))
+    hit = runs.filter(on_line & win_pos.between(F.col("start_pos"),
+                                                F.col("start_pos") + F.col("length") - 1))
     pos = hit.withColumn("pos", F.explode(F.sequence(F.col("start_pos"),
                                                      F.col("start_pos") + F.col("length") - 1)))
     r, c = _run_cell(F.col("dir"), F.col("line"), F.col("pos"))
     win_cells = pos.select(*ROUND, "board_id", r.alias("row"), c.alias("col")).distinct()
     on_win = win_cells.groupBy("board_id", "row", "col").agg(F.count(F.lit(1)).alias("on_win"))
-    won_rounds = won.groupBy("board_id").agg(F.count(F.lit(1)).alias("won_rounds"))
+    won_rounds = (cells.select(*ROUND, "board_id").distinct()
+                  .groupBy("board_id").agg(F.count(F.lit(1)).alias("won_rounds")))
     boards = t.boards.filter(F.col("variant").isin(*TWO_PLAYER)).select("board_id", "height", "width")
-    grid = boards.select("board_id", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                         F.col("height") * F.col("width") - 1)).alias("i"),
-                         "width")
-    grid = grid.select("board_id", (F.col("i") / F.col("width")).cast("long").alias("row"),
-                       (F.col("i") % F.col("width")).alias("col"))
+    grid = grid_cells(boards, "board_id", F.col("height"), F.col("width"))
     out = (grid.join(won_rounds, "board_id", "left")
                .join(on_win, ["board_id", "row", "col"], "left")
                .select("board_id", "row", "col",
