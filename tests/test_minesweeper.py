@@ -153,3 +153,73 @@ def test_final_display_and_reconciliation(spark):
     counts = {(r.row, r.col): r.neighbors for r in minesweeper.mine_neighbor_counts(t).collect()}
     assert counts[(0, 1)] == 2 and counts[(1, 0)] == 2 and counts[(2, 2)] == 2
     assert (0, 0) not in counts and len(counts) == 9
+
+
+def replayed_cells(folder):
+    """Per-cell display status, neighbour count and flag label of every replayed round."""
+    clicks = clean_rounds(folder, "minesweeper")
+    layouts = chosen_layouts(folder)
+    display, labels = {}, {}
+    for (gid, rnd), rows in clicks[clicks["action"] != "restart"].groupby(["game_id", "round"]):
+        valid, mines = layouts.get((gid, rnd), (False, None))
+        if not valid:
+            continue
+        r0 = rows.iloc[0]
+        h, w, cap = int(r0["height"]), int(r0["width"]), int(r0["mines_num"])
+        game_state = MinesweeperReplay(h, w, cap, mines)
+        for row in rows.itertuples():
+            rr = None if pd.isna(row.row) else int(row.row)
+            cc = None if pd.isna(row.col) else int(row.col)
+            game_state.apply(row.action, rr, cc, int(row.seq))
+        out = game_state.outcome
+        for r in range(h):
+            for c in range(w):
+                cell = (r, c)
+                mine, flag = cell in mines, cell in game_state.flagged
+                if out == "fail" and flag:
+                    status = "flag" if mine else "wrong_flag"
+                elif out == "fail" and mine:
+                    status = "mine"
+                elif out == "win" and mine:
+                    status = "flag"
+                elif cell in game_state.revealed:
+                    status = "revealed"
+                elif flag:
+                    status = "flag"
+                else:
+                    status = "hidden"
+                near = sum((r + a, c + b) in mines for a in (-1, 0, 1) for b in (-1, 0, 1) if a or b)
+                display[(gid, rnd, r, c)] = (status, near if status == "revealed" else None)
+                labels[(gid, rnd, r, c)] = ("correct" if flag and mine else "false_flag" if flag
+                                            else "missed" if mine else "clear")
+    return display, labels
+
+
+def test_final_display_and_labels_match_replay(spark, data_root):
+    path = f"{data_root}/sf0.01"
+    display, labels = replayed_cells(path)
+    got = {(r.game_id, r.round, r.row, r.col): (r.status, r.neighbors)
+           for r in minesweeper.minesweeper_final_display(spark, path).collect()}
+    assert got == display
+    got = {(r.game_id, r.round, r.row, r.col): r.label
+           for r in minesweeper.flag_reconciliation(spark, path).collect()}
+    assert got == labels
+
+
+def test_neighbor_counts_match_layouts(spark, data_root):
+    path = f"{data_root}/sf0.01"
+    expected = {}
+    lay = chosen_layouts(path)
+    dims = _read(path, "games").merge(_read(path, "boards"), on="board_id").set_index("game_id")
+    for (gid, rnd), (valid, mines) in lay.items():
+        if not valid:
+            continue
+        h, w = int(dims.loc[gid, "height"]), int(dims.loc[gid, "width"])
+        for r in range(h):
+            for c in range(w):
+                if (r, c) not in mines:
+                    expected[(gid, rnd, r, c)] = sum((r + a, c + b) in mines for a in (-1, 0, 1)
+                                                     for b in (-1, 0, 1) if a or b)
+    got = {(x.game_id, x.round, x.row, x.col): x.neighbors
+           for x in minesweeper.mine_neighbor_counts(spark, path).collect()}
+    assert got == expected
