@@ -110,3 +110,17 @@ def test_win_cell_frequency_and_boards(spark, data):
     boards = {(r.game_id, r.round): r.board for r in two_player.final_board_matrix(t).collect()}
     for key, board in finals.items():
         assert boards[key] == board
+
+
+def test_board_replay(spark, data):
+    t, rounds = data
+    expected = {}
+    for (g, rnd), ms in rounds.items():
+        h, w = ms[0].height, ms[0].width
+        board = [[None] * w for _ in range(h)]
+        for m in ms:
+            board[m.row][m.col] = m.value
+            expected[(g, rnd, m.step)] = (m.seq, [row[:] for row in board])
+    got = {(r.game_id, r.round, r.step): (r.seq, r.board)
+           for r in two_player.board_replay(t).collect()}
+    assert got == expected
