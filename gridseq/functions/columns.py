@@ -43,11 +43,11 @@ def norm_text(c) -> Column:
 def md5_rank_key(*parts) -> Column:
     """Lower-case hex md5 of the parts joined by ':' -- a stable random order.
 
-    Unlike ``rand(seed)`` it does not depend on partitioning, so a retried or
-    re-partitioned job draws the same sample.
+    Parts are columns or column names. Unlike ``rand(seed)`` the order does
+    not depend on partitioning, so a retried or re-partitioned job draws the
+    same sample.
     """
-    return F.md5(F.concat_ws(":", *[col_of(p).cast("string") if not isinstance(p, str)
-                                    else F.col(p).cast("string") for p in parts]))
+    return F.md5(F.concat_ws(":", *[col_of(p).cast("string") for p in parts]))
 
 
 def share(numer, denom) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridseq.functions.columns import col_of
+from gridseq.functions.columns import md5_rank_key
 
 
 def _names(cols) -> list:
@@ -27,7 +27,7 @@ def sample_exact(df: DataFrame, keys, id_col: str, k: int, seed, mark: bool = Fa
     (``WindowGroupLimit``), so even a huge key ships only ``k`` rows per task.
     """
     keys = _names(keys)
-    hashed = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(id_col).cast("string")))
+    hashed = md5_rank_key(F.lit(str(seed)), id_col)
     ranked = df.withColumn("_se_h", hashed)
     if not keys and not mark:
         return (ranked.orderBy("_se_h", id_col).limit(k)
