@@ -25,43 +25,88 @@ from gridseq.session import materialize
 
 CAPACITY = 2048
 END_ID = 0
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 
 
 class WordIds(dict):
     """Token ids of words, encoded once per distinct word.
 
-    The tokenizer splits at white space before anything else, so a text's ids
-    are those of its words in order. ``self[word]`` is the word's number.
+    The tokenizer splits at white space, and between letters and punctuation,
+    before anything else. So a text's ids are those of its words in order, and
+    a word with a full stop or comma behind it has the ids of both.
+    ``self[word]`` is the word's number; each word has a core and a mark.
     """
 
+    MARKS = ("", ".", ",")
+
     def __init__(self, tokenizer):
-        self.tokenizer, self.new = tokenizer, []
+        self.tokenizer = tokenizer
+        self.closes = np.zeros(tokenizer.get_vocab_size(), bool)
+        self.closes[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self):
+        self.clear()
+        self.core, self.mark, self.cores, self.new = [], [], {}, []
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._number(self.MARKS)
+
+    def _number(self, cores):
+        for core in cores:
+            self.cores[core] = len(self.cores)
+            self.new.append(core)
 
     def __missing__(self, word):
-        self.new.append(word)
+        mark = self.MARKS.index(word[-1]) if len(word) > 1 and word[-1] in ".," and word[:-1].isalpha() else 0
+        core = word[:-1] if mark else word
+        if core.isascii() and core.isalpha():
+            core = core.lower()
+        if core not in self.cores:
+            self._number([core])
+        self.core.append(self.cores[core])
+        self.mark.append(mark)
         self[word] = at = len(self)
         return at
 
+    def _encode_new(self):
+        """Encode new cores; those of letters alone together, told apart by their closing tokens."""
+        found = [None] * len(self.new)
+        plain = [at for at, core in enumerate(self.new) if core.isalpha()]
+        other = [at for at, core in enumerate(self.new) if not core.isalpha()]
+        for start in range(0, len(plain), 1000):
+            chosen = plain[start:start + 1000]
+            joined = " ".join(self.new[at] for at in chosen)
+            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, np.uint32)
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) == len(chosen):
+                for at, part in zip(chosen, np.split(ids, ends[:-1])):
+                    found[at] = part
+            else:
+                other += chosen
+        for start in range(0, len(other), 1000):
+            chosen = other[start:start + 1000]
+            for at, e in zip(chosen, self.tokenizer.encode_batch_fast([self.new[at] for at in chosen],
+                                                                      add_special_tokens=False)):
+                found[at] = np.array(e.ids, np.uint32)
+        self.ids = np.concatenate([self.ids, *found])
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(f) for f in found]))
+        self.new = []
+
     def encode(self, texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the number of ids of each text."""
         if len(self) > REMEMBERED_WORDS:
-            self.clear()
-            self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+            self.forget()
         split = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
         words = np.fromiter(map(self.__getitem__, chain.from_iterable(split)), np.int64)
         if self.new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(self.new, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-            self.new = []
-        sizes = self.starts[words + 1] - self.starts[words]
+            self._encode_new()
+        parts = np.column_stack([np.array(self.core, np.int64)[words],
+                                 np.array(self.mark, np.int64)[words]]).ravel() if len(words) else words
+        sizes = self.starts[parts + 1] - self.starts[parts]
         ends = np.cumsum(sizes)
-        at = np.repeat(self.starts[words] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
-        text_ends = np.cumsum([len(s) for s in split])
-        return self.ids[at], np.diff(np.concatenate([[0], ends])[np.concatenate([[0], text_ends])])
+        at = np.repeat(self.starts[parts] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
+        text_ends = 2 * np.cumsum([0] + [len(s) for s in split])
+        return self.ids[at], np.diff(np.append(0, ends)[text_ends])
 
 
 def token_pieces(docs: DataFrame, tokenizer: bytes, capacity: int = CAPACITY, doc_id: str = "doc_id",
