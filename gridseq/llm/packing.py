@@ -25,7 +25,7 @@ from gridseq.session import materialize
 
 CAPACITY = 2048
 END_ID = 0
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 
 
 class WordIds(dict):
@@ -123,7 +123,7 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, capacity: int = CAPACITY, do
     def cut(batches):
         from tokenizers import Tokenizer
         words = WordIds(Tokenizer.from_str(tokenizer.decode()))
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, most_bytes=2 << 20):
             ids, counts = words.encode(batch.column(1).to_pylist())
             out, at = [], 0
             for row, count in enumerate(counts):
