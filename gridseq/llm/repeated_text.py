@@ -6,7 +6,7 @@ byte down to a shallow depth, then, where long common prefixes remain, by
 tries that store only where strings branch.
 
 Only strings that can repeat are sorted. Each 50-byte string is filed under the
-least hash among its 20-byte parts, which equal strings share; parts that occur
+least hash among its 24-byte parts, which equal strings share; parts that occur
 in a single document are left out before any text moves.
 """
 
@@ -24,7 +24,7 @@ from gridseq.functions.shipping import ship_with_tasks
 from gridseq.llm.text import documents, utf8
 
 LENGTH = 50
-PART = 20
+PART = 24
 SHALLOW = 16
 PART_BYTES = 8 << 20
 SORTED_AT_ONCE = 1 << 19
@@ -33,6 +33,8 @@ CHUNK = 1 << 19
 NO_ID = (1 << 63) - 1
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+# A piece of text; without a size it is a covered span and key is where that ends.
+PIECE = np.dtype([("key", "i8"), ("id", "i8"), ("row", "u4"), ("start", "u4"), ("size", "u4")])
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -157,86 +159,112 @@ def _shared_parts(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["part", "shared", "hot"])
 
 
-def _pieces(docs: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
-    """The text around shared parts, and spans already covered within this part.
-
-    Of equal pieces only the one with the smallest id moves on. Where a part
-    is hot, every string is a piece filed under its own hash, so that no task
-    gets all the documents around a very common passage.
-    """
-    columns = ["bucket", "key", "part", "row", "id", "start", "stop", "piece"]
-    if not len(docs) or not len(parts):
-        return pd.DataFrame(columns=columns)
-    import xxhash
-    part = docs["part"].iloc[0]
-    frame, data, offsets = _part_texts(docs)
-    hashes, first, last = runs_by_part(data, offsets)
-    shared, hot = (np.sort(np.frombuffer(b"".join(parts[c]), np.int64)) for c in ("shared", "hot"))
-
-    def among(known):
-        if not len(known):
-            return np.zeros(len(hashes), bool)
-        return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
-
-    each, hot = among(shared), among(hot)
-    chosen = np.flatnonzero(each | hot)
-    whole = data.tobytes()
-    rows = np.searchsorted(offsets, first[chosen], "right") - 1
-    ids = frame["id"].to_numpy()
-    seen, out = {}, []
-    for at, row in zip(chosen.tolist(), rows.tolist()):
-        own, begin = int(ids[row]), int(offsets[row])
-        spans = [(first[at], last[at])] if not hot[at] else [(s, s) for s in range(first[at], last[at] + 1)]
-        for low, high in spans:
-            piece = whole[low:high + LENGTH]
-            start, stop = int(low) - begin, int(high) - begin + LENGTH
-            if seen.setdefault(piece, own) < own:
-                if out and out[-1][3] == row and out[-1][7] is None and out[-1][6] >= start:
-                    out[-1] = (*out[-1][:6], stop, None)
+def _packed(part: int, buckets: int, fields: np.ndarray, texts: list[bytes]) -> pd.DataFrame:
+    """Pieces in one compressed row per bucket."""
+    from zstandard import ZstdCompressor
+    # What is covered already has no text and may go to any bucket.
+    bucket = np.where(fields["size"] > 0, fields["key"], part) % buckets
+    order = np.argsort(bucket, kind="stable")
+    pack, rows = ZstdCompressor(level=1).compress, []
+    for chosen in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+        if len(chosen):
+            rows.append((int(bucket[chosen[0]]), part, fields[chosen].tobytes(),
+                         pack(b"".join([texts[i] for i in chosen.tolist()]))))
+    return pd.DataFrame(rows, columns=["bucket", "part", "fields", "texts"])
+
+
+def _find_pieces(buckets: int):
+    def find(docs: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
+        """The text around shared parts, and spans already known to be covered.
+
+        Documents with an equal one of smaller id are covered as a whole. Of
+        equal pieces only the one with the smallest id moves on. Where a part
+        is hot, every string is a piece filed under its own hash, so that no
+        task gets all the documents around a very common passage.
+        """
+        if not len(docs):
+            return pd.DataFrame(columns=["bucket", "part", "fields", "texts"])
+        import xxhash
+        part = int(docs["part"].iloc[0])
+        frame, data, offsets = _part_texts(docs)
+        hashes, first, last = runs_by_part(data, offsets)
+        shared, hot = (np.sort(np.frombuffer(b"".join(parts[c].dropna()), np.int64)) for c in ("shared", "hot"))
+        copies = np.sort(np.frombuffer(b"".join(parts["copy"].dropna()), ">i8").astype(np.int64))
+
+        def among(known, values):
+            if not len(known):
+                return np.zeros(len(values), bool)
+            return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+        copied = among(copies, frame["mark"].to_numpy())
+        owner = np.searchsorted(offsets, first, "right") - 1
+        hot = among(hot, hashes)
+        chosen = np.flatnonzero((among(shared, hashes) | hot) & ~copied[owner])
+        whole, ids, begins = data.tobytes(), frame["id"].tolist(), offsets.tolist()
+        seen, fields = {}, [(begins[row + 1] - begins[row], 0, row, 0, 0) for row in np.flatnonzero(copied).tolist()]
+        texts = [b""] * len(fields)
+        for row, key, low, high, common in zip(*(x[chosen].tolist() for x in (owner, hashes, first, last, hot))):
+            own, begin = ids[row], begins[row]
+            for start, final in [(low, high)] if not common else [(s, s) for s in range(low, high + 1)]:
+                piece = whole[start:final + LENGTH]
+                if seen.setdefault(piece, own) < own:
+                    before = fields[-1] if fields else None
+                    if before and before[2] == row and not before[4] and before[0] >= start - begin:
+                        fields[-1] = (final - begin + LENGTH, *before[1:])
+                    else:
+                        fields.append((final - begin + LENGTH, 0, row, start - begin, 0))
+                        texts.append(b"")
                 else:
-                    out.append((0, 0, part, row, own, start, stop, None))
-            else:
-                key = xxhash.xxh64_intdigest(piece) - (1 << 63) if hot[at] else int(hashes[at])
-                out.append((0, key, part, row, own, start, stop, piece))
-    return pd.DataFrame(out, columns=columns)
+                    filed = xxhash.xxh64_intdigest(piece) - (1 << 63) if common else key
+                    fields.append((filed, own, row, start - begin, len(piece)))
+                    texts.append(piece)
+        return _packed(part, buckets, np.array(fields, PIECE), texts)
+    return find
 
 
 def _covered(frame: pd.DataFrame) -> pd.DataFrame:
     """Spans of the pieces whose strings start in a document with a smaller id, too."""
-    known = frame[frame["piece"].isna()]
-    out = [known[["part", "row", "start", "stop"]]]
-    frame = frame[frame["piece"].notna()].sort_values("key", kind="stable")
-    key = frame["key"].to_numpy()
-    counts = (frame["stop"] - frame["start"]).to_numpy() - LENGTH + 1
+    from zstandard import ZstdDecompressor
+    unpack = ZstdDecompressor().decompress
+    fields = np.frombuffer(b"".join(frame["fields"]), PIECE)
+    data = np.frombuffer(b"".join(map(unpack, frame["texts"])) + bytes(8), np.uint8)
+    part = np.repeat(frame["part"].to_numpy(), frame["fields"].map(len) // PIECE.itemsize)
+    offset = np.cumsum(fields["size"], dtype=np.int64) - fields["size"]
+    known = np.flatnonzero(fields["size"] == 0)
+    owners, starts, stops = [known], [fields["start"][known]], [fields["key"][known]]
+    pieces = np.flatnonzero(fields["size"])
+    pieces = pieces[np.argsort(fields["key"][pieces], kind="stable")]
+    key = fields["key"][pieces]
+    group = np.cumsum(np.append(0, key[1:] != key[:-1]))[:len(key)]
+    counts = fields["size"][pieces].astype(np.int64) - LENGTH + 1
+    # Groups are sorted together as long as they stay below SORTED_AT_ONCE strings.
     ends = np.flatnonzero(np.append(key[1:] != key[:-1], True))[:len(key)]
-    work = np.cumsum(counts)[ends] // SORTED_AT_ONCE if len(key) else ends
-    for last in np.split(ends, np.flatnonzero(np.diff(work)) + 1):
-        if not len(last):
+    work = np.cumsum(counts)[ends] // SORTED_AT_ONCE if len(ends) else ends
+    cuts = ends[np.flatnonzero(np.diff(work))] + 1
+    for chosen in np.split(np.arange(len(pieces)), cuts):
+        if not len(chosen):
             continue
-        begin = ends[np.searchsorted(ends, last[0]) - 1] + 1 if last[0] != ends[0] else 0
-        rows = frame.iloc[begin:last[-1] + 1]
-        data = np.frombuffer(b"".join(rows["piece"]) + bytes(8), np.uint8)
-        n = counts[begin:last[-1] + 1]
-        piece = np.repeat(np.arange(len(n)), n)
+        n = counts[chosen]
+        piece = np.repeat(chosen, n)
         inside = np.arange(len(piece)) - np.repeat(np.cumsum(n) - n, n)
-        offset = np.cumsum(n + LENGTH - 1) - (n + LENGTH - 1)
-        group = np.cumsum(np.append(0, np.diff(key[begin:last[-1] + 1]) != 0))[piece]
-        index, number = equal_strings(data, offset[piece] + inside, group)
-        if not len(index):
-            continue
-        ids = rows["id"].to_numpy()[piece[index]]
-        least = np.full(number.max() + 1, NO_ID)
+        index, number = equal_strings(data, offset[pieces[piece]] + inside, group[piece])
+        ids = fields["id"][pieces[piece[index]]]
+        least = np.full(number.max() + 1 if len(number) else 0, NO_ID)
         np.minimum.at(least, number, ids)
         index = np.sort(index[ids > least[number]])
-        if not len(index):
-            continue
-        joined = (np.diff(index) == 1) & (np.diff(piece[index]) == 0)
-        first, final = index[np.append(True, ~joined)], index[np.append(~joined, True)]
-        own = rows.iloc[piece[first]]
-        out.append(pd.DataFrame({"part": own["part"].to_numpy(), "row": own["row"].to_numpy(),
-                                 "start": own["start"].to_numpy() + inside[first],
-                                 "stop": own["start"].to_numpy() + inside[final] + LENGTH}))
-    return pd.concat(out, ignore_index=True)
+        if len(index):
+            joined = (np.diff(index) == 1) & (np.diff(piece[index]) == 0)
+            first, final = index[np.append(True, ~joined)], index[np.append(~joined, True)]
+            owner = pieces[piece[first]]
+            owners.append(owner)
+            starts.append(fields["start"][owner] + inside[first])
+            stops.append(fields["start"][owner] + inside[final] + LENGTH)
+    owners, starts, stops = map(np.concatenate, (owners, starts, stops))
+    spans = np.column_stack([fields["row"][owners], starts, stops]).astype(np.int64)
+    order = np.argsort(part[owners], kind="stable")
+    split = np.split(order, np.flatnonzero(np.diff(part[owners][order])) + 1)
+    rows = [(int(part[owners[o[0]]]), spans[o].tobytes()) for o in split if len(o)]
+    return pd.DataFrame(rows, columns=["part", "spans"])
 
 
 def _cut(docs: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
@@ -246,9 +274,9 @@ def _cut(docs: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(columns=columns)
     frame, data, offsets = _part_texts(docs)
     edges = np.zeros(len(data) + 1, np.int32)
-    begin = offsets[spans["row"].to_numpy(np.int64)]
-    np.add.at(edges, begin + spans["start"].to_numpy(np.int64), 1)
-    np.add.at(edges, begin + spans["stop"].to_numpy(np.int64), -1)
+    row, start, stop = np.frombuffer(b"".join(spans["spans"]), np.int64).reshape(-1, 3).T
+    np.add.at(edges, offsets[row] + start, 1)
+    np.add.at(edges, offsets[row] + stop, -1)
     gone = np.cumsum(edges[:-1]) > 0
     out = []
     for at, (own, no_id) in enumerate(zip(frame["id"], frame["no_id"])):
@@ -259,6 +287,15 @@ def _cut(docs: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=columns)
 
 
+def _copies(rows: DataFrame) -> DataFrame:
+    """Marks of the documents that repeat one with a smaller id as a whole, by part."""
+    digests = rows.filter(F.octet_length("text") >= LENGTH).select(
+        "part", "mark", "id", F.sha2("text", 256).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    later = digests.join(first.filter("last > first"), "digest").filter("id > first")
+    return later.select("part", F.to_binary(F.lpad(F.hex("mark"), 16, "0"), F.lit("hex")).alias("copy"))
+
+
 def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut from every text what a document with a smaller id has, too.
 
@@ -271,16 +308,15 @@ def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / PART_BYTES))
     rows = docs.select(F.coalesce(doc_id, F.lit(NO_ID)).alias("id"), F.col(doc_id).isNull().alias("no_id"),
                        F.coalesce(text, F.lit("")).alias("text"))
+    rows = rows.withColumn("mark", F.xxhash64("id", "text")).withColumn("part", F.pmod("mark", F.lit(parts)))
     # All three passes over the texts read this one shuffle.
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(parts)))
     filed = rows.groupBy("part").applyInPandas(
         _file_parts(parts), "bucket long, part long, hashes binary, times binary")
     shared = filed.groupBy("bucket").applyInPandas(_shared_parts, "part long, shared binary, hot binary")
-    pieces = rows.groupBy("part").cogroup(shared.groupBy("part")).applyInPandas(
-        _pieces, "bucket long, key long, part long, row long, id long, start long, stop long, piece binary")
-    spread = F.when(F.col("piece").isNull(), F.xxhash64("part", "row", "start")).otherwise(F.xxhash64("key"))
-    covered = (pieces.withColumn("bucket", F.pmod(spread, F.lit(parts))).groupBy("bucket")
-               .applyInPandas(_covered, "part long, row long, start long, stop long"))
+    known = shared.unionByName(_copies(rows), allowMissingColumns=True)
+    pieces = rows.groupBy("part").cogroup(known.groupBy("part")).applyInPandas(
+        _find_pieces(parts), "bucket long, part long, fields binary, texts binary")
+    covered = pieces.groupBy("bucket").applyInPandas(_covered, "part long, spans binary")
     kept = rows.groupBy("part").cogroup(covered.groupBy("part")).applyInPandas(
         _cut, "id long, no_id boolean, n_bytes long, n_removed long, n_spans long, kept binary")
     return kept.select(F.when(~F.col("no_id"), F.col("id")).alias("doc_id"), *kept.columns[2:])
