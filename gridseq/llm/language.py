@@ -71,9 +71,13 @@ def fit(labels: list[str], features: np.ndarray, landmarks: int = LANDMARKS) ->
             "weights": (root @ solved[:-1]).astype(np.float32)}
 
 
+def has_letter(texts) -> np.ndarray:
+    return np.array([t is not None and any(map(str.isalpha, t)) for t in texts.to_pylist()], bool)
+
+
 def predict(model: dict | None, texts) -> tuple[list[str], np.ndarray]:
     """Language and score (0 to 1) of each text of an Arrow string array."""
-    lettered = np.array([t is not None and any(map(str.isalpha, t)) for t in texts.to_pylist()], bool)
+    lettered = has_letter(texts)
     if model is None or not len(texts):
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     margins = kernel(presence(texts), model["landmarks"]) @ model["weights"] + model["bias"]
@@ -101,6 +105,8 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
 
     sample = bounded_sample(usable, "lang", "id", sample_per_language).select("lang", "text")
     found = sorted((r[0], bytes(r[1])) for r in sample.mapInArrow(encode, "lang string, bits binary").collect())
+    if not found:
+        return None
     bits = np.frombuffer(b"".join(f[1] for f in found), np.uint8).reshape(len(found), -1)
     return fit([f[0] for f in found], np.unpackbits(bits, axis=1).astype(np.float32))
 
@@ -126,14 +132,20 @@ def predict_languages(docs: DataFrame, model: dict | None, doc_id: str = "doc_id
 
 
 def drop_undetermined(docs: DataFrame, text: str = "text", **columns) -> DataFrame:
-    """The documents whose language can be told, all columns kept."""
+    """The documents whose language can be told, all columns kept.
+
+    Where no document has a language to learn from, those with a letter stay.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(train(docs, text=text, **columns))
     at = docs.columns.index(text)
 
     def keep(batches):
         for batch in slices(batches, at, most_rows=256):
-            names, _ = predict(shared.value, batch.column(at))
-            yield batch.filter(pa.array([n != UNDETERMINED for n in names], pa.bool_()))
+            if shared.value is None:
+                stays = has_letter(batch.column(at))
+            else:
+                stays = [n != UNDETERMINED for n in predict(shared.value, batch.column(at))[0]]
+            yield batch.filter(pa.array(stays, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 
