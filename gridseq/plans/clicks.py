@@ -150,12 +150,11 @@ def arrival_lag_profile(t: Tables) -> DataFrame:
 def duplicate_click_report(t: Tables) -> DataFrame:
     """Resent and doubly stored click rows per day of each move's first arrival.
 
-    ``moves`` is shuffled once by ``move_id``; the exact-copy count and the
-    per-move aggregation both run on that partitioning.
+    Rows equal in ``move_id`` and ``received_ts`` are copies, so only these two
+    columns are read. They are shuffled once, by ``move_id``.
     """
-    cols = [f.name for f in t.moves.schema.fields]
-    m = t.moves.repartition("move_id")
-    distinct_rows = m.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    m = t.moves.select("move_id", "received_ts").repartition("move_id")
+    distinct_rows = m.groupBy("move_id", "received_ts").agg(F.count(F.lit(1)).alias("_n"))
     per_move = (distinct_rows.groupBy("move_id")
                              .agg(F.sum("_n").alias("stored"),
                                   F.count(F.lit(1)).alias("_distinct_rows"),

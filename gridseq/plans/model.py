@@ -26,12 +26,16 @@ from gridseq.plans.minesweeper import (
 from gridseq.sources.tables import Tables, job
 
 FIRST_CLICKS = 5
-FEATURES = ["distinct_cells", "zero_cells", "shown_sum", "hit_mine", "edge_start", "density"]
+FEATURES = ["distinct_cells", "zero_cells", "shown_sum", "edge_start", "density"]
 HOLDOUT_PERCENT = 20
 
 
 def first_click_features(t: Tables, k: int = FIRST_CLICKS) -> DataFrame:
-    """Per round with a valid layout: features of its first ``k`` reveal clicks and the label."""
+    """Features of the first ``k`` reveal clicks, and the label, of rounds still open after them.
+
+    Rounds that hit a mine or revealed every safe cell by then are already
+    decided and are left out.
+    """
     clicks = _click_rows_with_truth(t)
     w = Window.partitionBy(*ROUND).orderBy(*GAME_ORDER)
     first = clicks.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= k)
@@ -49,7 +53,9 @@ def first_click_features(t: Tables, k: int = FIRST_CLICKS) -> DataFrame:
                    F.max(F.col("is_mine").cast("int")).alias("hit_mine"),
                    F.min_by(edge.cast("int"), F.struct(*GAME_ORDER)).alias("edge_start"))
               .withColumn("density", F.col("mines_num") / (F.col("height") * F.col("width")))
-              .fillna(0, subset=["shown_sum"]))
+              .filter((F.col("hit_mine") == 0)
+                      & (F.col("distinct_cells") < F.col("height") * F.col("width") - F.col("mines_num")))
+              .drop("hit_mine").fillna(0, subset=["shown_sum"]))
     label = (minesweeper_results(t).select(*ROUND, (F.col("outcome") == "win").cast("double")
                                            .alias("won")))
     return feats.join(label, ROUND)
@@ -57,7 +63,7 @@ def first_click_features(t: Tables, k: int = FIRST_CLICKS) -> DataFrame:
 
 @job
 def win_probability_model(t: Tables) -> DataFrame:
-    """Per Minesweeper round: the modelled chance of a win, the outcome and the split.
+    """Per Minesweeper round still open after its first clicks: the modelled chance of a win, the outcome and the split.
 
     ``split`` is ``train`` or ``test`` (a stable hash of game_id); compare
     ``p_win`` with ``won`` on the test rows to judge the model.

@@ -43,7 +43,8 @@ def event_time_fold(sdf: DataFrame, keys, order, ts: str, delay: str,
 
     ``prepare`` adds helper columns; ``init(first_ready_row)`` builds a key's
     state and ``apply(state, ready_rows)`` returns the new state and the rows
-    to emit (or None).
+    to emit (or None). Rows without an event time have nothing to wait for and
+    are folded as soon as they arrive.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     order = [order] if isinstance(order, str) else list(order)
@@ -67,8 +68,9 @@ def event_time_fold(sdf: DataFrame, keys, order, ts: str, delay: str,
         if frames:
             rows = pd.concat(frames, ignore_index=True)
             watermark = state.getCurrentWatermarkMs()
-            ready = rows[rows["_ef_ms"] <= watermark].sort_values(order, kind="stable")
-            rest = rows[rows["_ef_ms"] > watermark]
+            waits = rows["_ef_ms"] > watermark
+            ready = rows[~waits].sort_values(order, kind="stable")
+            rest = rows[waits]
             if not ready.empty:
                 if folded is None:
                     folded = init(ready.iloc[0])

@@ -14,7 +14,8 @@ def test_model_beats_base_rate_on_held_out_games(spark, sf001):
     assert stats.n > 20
     base = max(stats.rate, 1 - stats.rate)
     base_brier = stats.rate * (1 - stats.rate)
-    assert stats.acc >= base
+    # Whole rounds, so that a tie is not decided by rounding.
+    assert round(stats.acc * stats.n) >= round(base * stats.n)
     assert stats.brier < base_brier
     assert scored.filter((F.col("p_win") < 0) | (F.col("p_win") > 1)).count() == 0
     # The split depends only on game_id.

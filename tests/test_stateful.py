@@ -121,3 +121,15 @@ def test_stream_first_run_matches_batch(spark):
     assert sorted((r.grid, r.value, r.seq) for r in got.collect()) == \
         sorted((r.grid, r.value, r.seq) for r in batch.collect())
     assert got.count() > 0
+
+
+def test_rows_without_event_time_are_folded(spark):
+    big = (1 << 53) + 1
+    rows = [(big, 1, T0, "a", 2), (big, 2, None, "b", 2), (big, 3, T0 + dt.timedelta(minutes=1), "a", 2)]
+    source = _stream_dir(spark, [rows], SCHEMA, (99, 10**6, T0 + dt.timedelta(days=30), "z", 1))
+    out = tempfile.mkdtemp(prefix="quota-out-")
+    stream_capped_toggle(source, "key", ["seq"], "ts", F.col("item"), F.col("cap"), "10 minutes").writeStream.format(
+        "parquet").option("checkpointLocation", f"{out}/ckpt").trigger(availableNow=True).start(
+        f"{out}/data").awaitTermination()
+    found = spark.read.parquet(f"{out}/data").filter("key != 99").collect()
+    assert sorted((r["key"], r["seq"]) for r in found) == [(big, 1), (big, 2), (big, 3)]
