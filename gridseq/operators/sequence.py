@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from typing import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,11 +79,38 @@ def split_on_reset(df: DataFrame, keys, order, reset, episode_col: str = "episod
               .withColumn(episode_col, F.count_if(F.col(flag_col)).over(w).cast("long")))
 
 
+def row_numbers(df: DataFrame, keys, order, bucket, number_col: str) -> DataFrame:
+    """Number each key's rows from 1 in ``order``, without ordering a whole key in one task.
+
+    ``bucket`` is a column that never decreases along ``order``. Rows are
+    ordered within ``(keys, bucket)`` only; one count per bucket gives the
+    number each bucket starts from.
+    """
+    keys = _names(keys)
+    rows = df.withColumn("_rn_bucket", col_of(bucket))
+    parts = keys + ["_rn_bucket"]
+    before = _window(keys, "_rn_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy(*parts).agg(F.count(F.lit(1)).alias("_rn_n"))
+                  .withColumn("_rn_start", F.coalesce(F.sum("_rn_n").over(before), F.lit(0)))
+                  .select(*[F.col(k).alias(f"_rn_key{i}") for i, k in enumerate(parts)], "_rn_start"))
+    same = [F.col(k).eqNullSafe(F.col(f"_rn_key{i}")) for i, k in enumerate(parts)]
+    inside = rows.withColumn("_rn_inside", F.row_number().over(_window(parts, order)))
+    return (inside.join(starts, same)
+                  .withColumn(number_col, (F.col("_rn_start") + F.col("_rn_inside")).cast("long"))
+                  .select(*df.columns, number_col))
+
+
 def round_robin(df: DataFrame, keys, order, n: int = 2, base: int = 0,
-                slot_col: str = "slot") -> DataFrame:
-    """Deal each key's rows to ``n`` slots in turn, starting at ``base``."""
-    rn = F.row_number().over(_window(keys, order))
-    return df.withColumn(slot_col, ((rn - 1) % n + base).cast("long"))
+                slot_col: str = "slot", bucket=None) -> DataFrame:
+    """Deal each key's rows to ``n`` slots in turn, starting at ``base``.
+
+    With ``bucket`` (see ``row_numbers``) a large key is spread over tasks.
+    """
+    if bucket is None:
+        numbered = df.withColumn("_rr", F.row_number().over(_window(keys, order)))
+    else:
+        numbered = row_numbers(df, keys, order, bucket, "_rr")
+    return numbered.withColumn(slot_col, ((F.col("_rr") - 1) % n + base).cast("long")).drop("_rr")
 
 
 def ordered_steps(df: DataFrame, keys, order, step_index, n_steps: int,
@@ -196,12 +223,6 @@ class CappedToggleState:
         return action, len(self.active)
 
 
-def sorted_runs(pdf: pd.DataFrame, keys: list) -> list:
-    """Row-wise group keys of a batch, nulls as None (so equal keys compare equal)."""
-    cols = [pdf[k].to_numpy(dtype=object, na_value=None) for k in keys]
-    return list(zip(*cols)) if len(cols) > 1 else cols[0].tolist()
-
-
 def capped_toggle(df: DataFrame, keys, order, item, cap,
                   item_col: str = "_ct_item") -> DataFrame:
     """Switch items on and off under a per-key quota of ``cap`` active items.
@@ -214,8 +235,8 @@ def capped_toggle(df: DataFrame, keys, order, item, cap,
 
     The fold is not associative, so it runs in Python: rows are shuffled once
     by ``keys``, sorted by ``keys + order`` within each partition, and folded
-    by ``mapInPandas`` one Arrow batch at a time, resetting the state when the
-    key changes. Memory is one key's active set (at most ``cap`` items) and
+    by ``mapInArrow`` one batch at a time, resetting the state when the key
+    changes; all other columns pass through untouched. Memory is one key's active set (at most ``cap`` items) and
     the per-row cost carries no per-group pandas overhead.
     """
     keys = _names(keys)
@@ -224,31 +245,30 @@ def capped_toggle(df: DataFrame, keys, order, item, cap,
                   .filter(F.col(item_col).isNotNull())
                   .withColumn("_ct_cap", lit_or_col(cap).cast("long")))
     ordered = prepared.repartition(*keys).sortWithinPartitions(*keys, *order)
-    out_schema = T.StructType(
-        [f for f in prepared.schema.fields if f.name not in (item_col, "_ct_cap")]
-        + [T.StructField("action", T.StringType()),
-           T.StructField("active_count", T.LongType()),
-           T.StructField("remaining", T.LongType())])
-    keep = [f.name for f in out_schema.fields[:-3]]
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    kept = [f for f in prepared.schema.fields if f.name not in (item_col, "_ct_cap")]
+    out_schema = T.StructType(kept + [
+        T.StructField("action", T.StringType()), T.StructField("active_count", T.LongType()),
+        T.StructField("remaining", T.LongType())])
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, state = object(), None
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for batch in batches:
             acts, counts, remaining = [], [], []
-            for key, it, cap_v in zip(sorted_runs(pdf, keys),
-                                      pdf[item_col].to_numpy(dtype=object, na_value=None),
-                                      pdf["_ct_cap"].tolist()):
+            of_key = zip(*[batch.column(k).to_pylist() for k in keys])
+            for key, it, cap_v in zip(of_key, batch.column(item_col).to_pylist(),
+                                      batch.column("_ct_cap").to_pylist()):
                 if key != current:
                     current, state = key, CappedToggleState(cap_v)
                 a, c = state.apply(it)
                 acts.append(a)
                 counts.append(c)
                 remaining.append(state.cap - c)
-            yield pdf[keep].assign(action=acts, active_count=counts, remaining=remaining)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(f.name) for f in kept]
+                + [pa.array(acts, pa.string()), pa.array(counts, pa.int64()), pa.array(remaining, pa.int64())],
+                names=out_schema.fieldNames())
 
-    return ordered.mapInPandas(fold, out_schema)
+    return ordered.mapInArrow(fold, out_schema)
 
 
 def flag_streaks(df: DataFrame, keys, order, flag, min_len: int, bucket,

@@ -75,11 +75,10 @@ def daily_activity(t: Tables) -> DataFrame:
     ``game_id`` partitioning, then joined to the games of known boards.
     """
     clicks = clean_clicks(t)
-    rounds = (clicks.filter(~F.col("is_restart"))
-                    .groupBy("game_id", "round").agg(F.lit(1).alias("_r"))
-                    .groupBy("game_id").agg(F.count(F.lit(1)).alias("rounds")))
-    per_game = (clicks.groupBy("game_id").agg(F.count(F.lit(1)).alias("clicks"))
-                      .join(rounds, "game_id", "left"))
+    per_round = clicks.groupBy("game_id", "round").agg(
+        F.count(F.lit(1)).alias("clicks"), F.count_if(~F.col("is_restart")).alias("plays"))
+    per_game = per_round.groupBy("game_id").agg(
+        F.sum("clicks").alias("clicks"), F.count_if(F.col("plays") > 0).alias("rounds"))
     games = known_games(t).join(per_game, "game_id", "left")
     return (games.groupBy(date_of("opened_ts").alias("day"), "variant")
                  .agg(F.count(F.lit(1)).alias("games"),
@@ -129,6 +128,21 @@ def round_summary(t: Tables) -> DataFrame:
                                  "ended", "elapsed_s", "restarted")
 
 
+@job
+def missing_clicks(t: Tables) -> DataFrame:
+    """Ranges of click numbers that never arrived, with the round they fall into.
+
+    Clients number a game's clicks from 1, so a step of more than one between
+    neighbours is a gap. It runs in the game order already used for the rounds.
+    """
+    before = F.lag("seq").over(Window.partitionBy("game_id").orderBy(*GAME_ORDER))
+    clicks = clean_clicks(t, require_board=False).withColumn(
+        "first_seq", F.greatest(F.coalesce(before, F.lit(0)), F.lit(0)) + 1)
+    return clicks.filter(F.col("seq") > F.col("first_seq")).select(
+        "game_id", "first_seq", (F.col("seq") - 1).alias("last_seq"),
+        (F.col("seq") - F.col("first_seq")).alias("missing"), "round")
+
+
 @job
 def arrival_lag_profile(t: Tables) -> DataFrame:
     """How late raw click rows arrive, per arrival day (every raw row counts)."""
@@ -302,3 +316,17 @@ SELECT board_id, "row", col, coalesce(clicks, 0)::BIGINT AS clicks,
          coalesce(clicks, 0)::DOUBLE / sum(coalesce(clicks, 0)) OVER (PARTITION BY board_id) END AS share
 FROM grid LEFT JOIN cnt USING (board_id, "row", col)
 """
+
+MISSING_CLICKS_SQL = """
+WITH c AS (SELECT move_id, game_id, seq, lower(trim(action)) = 'restart' AS restart FROM (
+             SELECT *, row_number() OVER (PARTITION BY move_id ORDER BY received_ts) AS rn
+             FROM moves WHERE game_id IN (SELECT game_id FROM games)) WHERE rn = 1),
+n AS (SELECT game_id, unnest(range(1, max(seq) + 1)) AS seq FROM c GROUP BY game_id),
+m AS (SELECT game_id, seq, seq - row_number() OVER (PARTITION BY game_id ORDER BY seq) AS grp
+      FROM n ANTI JOIN c USING (game_id, seq)),
+g AS (SELECT game_id, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS missing FROM m
+      GROUP BY game_id, grp)
+SELECT g.game_id, first_seq, last_seq, missing,
+       (SELECT count(*) FROM c WHERE c.game_id = g.game_id AND c.restart AND c.seq < g.first_seq)::BIGINT AS round
+FROM g
+"""

@@ -34,6 +34,8 @@ ship_with_tasks(__name__)
 STATE_SCHEMA = T.StructType([
     T.StructField("state", T.BinaryType()), T.StructField("pending", T.BinaryType())])
 
+EXACT_LONG = T.DecimalType(20, 0)
+
 
 def event_time_fold(sdf: DataFrame, keys, order, ts: str, delay: str,
                     prepare: dict[str, Column], init: Callable[[pd.Series], Any],
@@ -44,7 +46,8 @@ def event_time_fold(sdf: DataFrame, keys, order, ts: str, delay: str,
     ``prepare`` adds helper columns; ``init(first_ready_row)`` builds a key's
     state and ``apply(state, ready_rows)`` returns the new state and the rows
     to emit (or None). Rows without an event time have nothing to wait for and
-    are folded as soon as they arrive.
+    are folded as soon as they arrive. BIGINT columns reach ``apply`` as
+    decimals: pandas would turn one with nulls into floats and alter large ids.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     order = [order] if isinstance(order, str) else list(order)
@@ -55,6 +58,10 @@ def event_time_fold(sdf: DataFrame, keys, order, ts: str, delay: str,
     prepared = (prepared.withColumn("_ef_event", event)
                         .withColumn("_ef_ms", F.unix_millis(F.col("_ef_event")))
                         .withWatermark("_ef_event", delay))
+    wide = {f.name for f in sdf.schema.fields if f.dataType == T.LongType()}
+    prepared = prepared.withColumns({name: F.col(name).cast(EXACT_LONG) for name in wide})
+    folded_schema = T.StructType([
+        T.StructField(f.name, EXACT_LONG if f.name in wide else f.dataType) for f in out_schema.fields])
 
     def step(key: Tuple[Any, ...], pdfs: Iterator[pd.DataFrame],
              state: GroupState) -> Iterator[pd.DataFrame]:
@@ -83,9 +90,9 @@ def event_time_fold(sdf: DataFrame, keys, order, ts: str, delay: str,
         if rest is not None:
             state.setTimeoutTimestamp(int(rest["_ef_ms"].min()) + 1)
 
-    return (prepared.groupBy(*keys)
-                    .applyInPandasWithState(step, out_schema, STATE_SCHEMA, "append",
-                                            GroupStateTimeout.EventTimeTimeout))
+    folded_rows = prepared.groupBy(*keys).applyInPandasWithState(
+        step, folded_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    return folded_rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in out_schema.fields])
 
 
 # --- quota ---------------------------------------------------------------------

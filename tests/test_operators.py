@@ -2,12 +2,13 @@
 
 import datetime as dt
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridseq.operators import (
     capped_toggle, coverage_completion, densify_grid, episode_summary, explode_grid,
     first_run, first_write_wins, full_lines, line_runs, neighbor_count, ordered_steps,
-    reconcile_flags, round_robin, sample_exact, split_on_reset, take_until,
+    reconcile_flags, round_robin, row_numbers, sample_exact, split_on_reset, take_until,
 )
 
 
@@ -135,3 +136,18 @@ def test_explode_and_densify_round_trip(spark):
     empty = densify_grid(cells.filter("false"), "g", "value", 2, 3, fill=0)
     assert empty.count() == 0
 
+
+
+def test_capped_toggle_passes_large_ids_and_nulls_through(spark):
+    big = 2177342782468422677
+    df = spark.createDataFrame([(1, 1, "a", big), (1, 2, "b", None), (1, 3, "a", big + 1)],
+                               "k long, o long, item string, player long")
+    got = capped_toggle(df, "k", "o", F.col("item"), 1).orderBy("o").collect()
+    assert [(r.player, r.action) for r in got] == [(big, "on"), (None, "rejected"), (big + 1, "off")]
+
+
+def test_row_numbers_equal_one_window_per_key(spark):
+    df = spark.range(500).selectExpr("id", "if(id % 3 = 0, null, id % 2) as k", "id * 7919 % 101 as v")
+    got = row_numbers(df, "k", ["v", "id"], F.floor(F.col("v") / 10), "n")
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("v", "id")))
+    assert sorted(map(tuple, got.select("id", "n").collect())) == sorted(map(tuple, want.select("id", "n").collect()))

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gridseq.plans import minesweeper, players, reports, snapshots, two_player
+from gridseq.plans import clicks, minesweeper, players, reports, snapshots, two_player
 from gridseq.sources.tables import Tables
 
 
@@ -262,3 +262,17 @@ def test_snapshot_lines_and_handles(t, pd_tables):
     exp = {(k, len(v), tuple(sorted(v))) for k, v in keys.items() if len(v) >= 2}
     got = {(r.handle_key, r.players, tuple(r.player_ids)) for r in players.handle_collisions(t).collect()}
     assert got == exp
+
+
+def test_session_summary_accounts_for_every_round(t):
+    """Sums over all rows equal those of the rounds and results they come from."""
+    got = players.player_session_summary(t).toPandas()
+    known = t.games.filter("player_id is not null").select("game_id", "player_id")
+    rounds = clicks.round_summary(t).join(known, "game_id").toPandas()
+    results = reports.all_round_results(t).join(known, "game_id").toPandas()
+    assert not got.duplicated(["player_id", "day"]).any()
+    assert (got["rounds"] == got[["wins", "fails", "draws", "open", "unjudged"]].sum(axis=1)).all()
+    assert got.groupby("player_id")["rounds"].sum().to_dict() == rounds.groupby("player_id").size().to_dict()
+    assert got["time_s"].sum() == rounds["elapsed_s"].sum()
+    for name, outcome in {"wins": "win", "fails": "fail", "draws": "draw", "open": "open"}.items():
+        assert got[name].sum() == (results["outcome"] == outcome).sum()

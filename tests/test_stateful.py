@@ -133,3 +133,14 @@ def test_rows_without_event_time_are_folded(spark):
         f"{out}/data").awaitTermination()
     found = spark.read.parquet(f"{out}/data").filter("key != 99").collect()
     assert sorted((r["key"], r["seq"]) for r in found) == [(big, 1), (big, 2), (big, 3)]
+
+
+def test_stream_capped_toggle_keeps_large_ids_and_rows_without_time(spark):
+    big = 2177342782468422677
+    schema = "key long, seq long, ts timestamp_ntz, item string, player long"
+    rows = [(1, 1, T0, "a", big), (1, 2, T0 + dt.timedelta(minutes=1), "b", None)]
+    src = _stream_dir(spark, [rows, [(2, 1, None, "a", big + 1)]], schema,
+                      (99, 10**6, T0 + dt.timedelta(days=30), "z", None))
+    got = _run(stream_capped_toggle(src, "key", ["ts", "seq"], "ts", F.col("item"), F.lit(1), "10 minutes"))
+    found = sorted((r.key, r.seq, r.player, r.action) for r in got.filter("key != 99").collect())
+    assert found == [(1, 1, big, "on"), (1, 2, None, "rejected"), (2, 1, big + 1, "on")]
