@@ -54,3 +54,13 @@ def share(numer, denom) -> Column:
     """``numer / denom`` as a double, null when the denominator is 0 or null."""
     d = col_of(denom)
     return F.when(d != 0, col_of(numer).cast("double") / d.cast("double"))
+
+
+def utc_instant(ntz_col: str) -> Column:
+    """A TIMESTAMP for a TIMESTAMP_NTZ wall-clock value read as UTC.
+
+    Watermarks need TIMESTAMP; going through epoch microseconds avoids any
+    dependence on the session time zone.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(ntz_col)))

@@ -1,14 +1,14 @@
 """Structured Streaming: click ingestion, live results and event-time operators."""
 
 from gridseq.streaming.clicks import (
-    click_stream, first_seen_moves, run_first_seen_moves, run_prefix_job,
-    run_stream_daily_activity, run_stream_game_results, run_stream_ingest, stream_first_seen,
+    click_stream, close_prefix_job, first_seen_moves, run_first_seen_moves, run_prefix_job,
+    run_stream_daily_activity, run_stream_game_results, run_stream_ingest,
 )
 from gridseq.streaming.stateful import (
-    event_time_fold, stream_capped_toggle, stream_episodes, stream_first_run,
+    event_time_fold, stream_capped_toggle, stream_episodes, stream_first_run, stream_first_seen,
 )
 
-__all__ = ["click_stream", "event_time_fold", "first_seen_moves", "run_first_seen_moves",
+__all__ = ["click_stream", "close_prefix_job", "event_time_fold", "first_seen_moves", "run_first_seen_moves",
            "run_prefix_job", "run_stream_daily_activity", "run_stream_game_results",
            "run_stream_ingest", "stream_capped_toggle", "stream_episodes", "stream_first_run",
            "stream_first_seen"]

@@ -1,6 +1,8 @@
 """Streaming jobs against their batch forms, over several out-of-order micro-batches."""
 
+import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from gridseq.plans import clicks, ingest, minesweeper, two_player
 from gridseq.sources.tables import Tables
 from gridseq.streaming import clicks as live
+from gridseq.streaming.stateful import stream_first_seen
 from tests.oracle import spark_rows
 
 
@@ -76,7 +79,8 @@ def test_stream_results_match_merge(spark, split_source, path):
 def test_stream_flag_actions_match_batch(spark, split_source, path):
     out = fresh()
     live.run_prefix_job(spark, path, split_source, f"{out}/o", f"{out}/c",
-                        live._flag_decisions, ["move_id"], files_per_trigger=1)()
+                        live._flag_decisions, ["move_id"], files_per_trigger=1).awaitTermination()
+    live.close_prefix_job(spark, path, f"{out}/o", f"{out}/c", live._flag_decisions, ["move_id"])
     cols = ["move_id", "game_id", "round", "seq", "row", "col", "action", "active_count", "remaining"]
     got = spark.read.parquet(f"{out}/o").select(*cols)
     assert spark_rows(got) == spark_rows(minesweeper.flag_actions(spark, path).select(*cols))
@@ -85,7 +89,8 @@ def test_stream_flag_actions_match_batch(spark, split_source, path):
 def test_stream_alerts_match_batch_wins(spark, split_source, path):
     out = fresh()
     live.run_prefix_job(spark, path, split_source, f"{out}/o", f"{out}/c",
-                        live._win_alerts, ["game_id", "round"], files_per_trigger=1)()
+                        live._win_alerts, ["game_id", "round"], files_per_trigger=1).awaitTermination()
+    live.close_prefix_job(spark, path, f"{out}/o", f"{out}/c", live._win_alerts, ["game_id", "round"])
     got = spark.read.parquet(f"{out}/o").select("game_id", "round", "winner", "win_seq")
     wins = two_player.connect_four_results(spark, path).filter("outcome = 'win'")
     assert spark_rows(got) == spark_rows(wins.select("game_id", "round", "winner", "win_seq"))
@@ -94,7 +99,8 @@ def test_stream_alerts_match_batch_wins(spark, split_source, path):
 def test_stream_episodes_match_batch(spark, split_source, path):
     out = fresh()
     live.run_prefix_job(spark, path, split_source, f"{out}/o", f"{out}/c",
-                        live._episode_ends, ["game_id", "round"], files_per_trigger=1)()
+                        live._episode_ends, ["game_id", "round"], files_per_trigger=1).awaitTermination()
+    live.close_prefix_job(spark, path, f"{out}/o", f"{out}/c", live._episode_ends, ["game_id", "round"])
     got = spark.read.parquet(f"{out}/o").drop("batch")
     res = minesweeper.minesweeper_results(spark, path)
     t = Tables(spark, path)
@@ -111,3 +117,36 @@ def test_stream_daily_activity_matches_batch(spark, split_source, path):
     got = spark.read.parquet(f"{out}/o").select("day", "variant", "clicks")
     batch = clicks.daily_activity(spark, path).filter("clicks > 0").select("day", "variant", "clicks")
     assert spark_rows(got) == spark_rows(batch)
+
+
+def test_first_seen_takes_copies_in_time_order_and_again_after_the_delay(spark):
+    """Made-up rows: the later copy is stored first, one copy comes three days on."""
+    start = dt.datetime(2026, 3, 1)
+    times = {"a": dt.timedelta(minutes=5), "b": dt.timedelta(0), "c": dt.timedelta(days=3)}
+    folder, out = fresh(), fresh()
+    rows = [(7, start + late, name) for name, late in times.items()]
+    spark.createDataFrame(rows, "id long, at timestamp_ntz, name string").coalesce(1).write.parquet(f"{folder}/x")
+    stream = spark.readStream.schema("id long, at timestamp_ntz, name string").parquet(f"{folder}/*")
+    (stream_first_seen(stream, "id", "at", "1 day").writeStream.format("parquet")
+     .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start(f"{out}/o").awaitTermination())
+    assert sorted(r["name"] for r in spark.read.parquet(f"{out}/o").collect()) == ["b", "c"]
+
+
+def test_flag_decisions_never_change_after_a_restart(spark, split_source, path):
+    """Half the files arrive after a stop; what was written stays, and nothing is repeated."""
+    source, out = fresh(), fresh()
+    files = sorted(os.listdir(split_source))
+    cols = ["move_id", "action", "active_count", "remaining"]
+    before = set()
+    for part in (files[:2], files[2:]):
+        for name in part:
+            shutil.copy(os.path.join(split_source, name), source)
+        live.run_prefix_job(spark, path, source, f"{out}/o", f"{out}/c", live._flag_decisions,
+                            ["move_id"]).awaitTermination()
+        rows = [tuple(r) for r in spark.read.parquet(f"{out}/o").select(*cols).collect()]
+        assert before <= set(rows) and len({r[0] for r in rows}) == len(rows)
+        before = set(rows)
+    for _ in range(2):
+        live.close_prefix_job(spark, path, f"{out}/o", f"{out}/c", live._flag_decisions, ["move_id"])
+        rows = spark_rows(spark.read.parquet(f"{out}/o").select(*cols))
+        assert rows == spark_rows(minesweeper.flag_actions(spark, path).select(*cols))
