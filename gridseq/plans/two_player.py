@@ -58,7 +58,8 @@ def judged_moves(t: Tables, variants=TWO_PLAYER) -> DataFrame:
     """Every non-restart clean click of a two-player round with its verdict.
 
     Adds ``ord`` (position in the game), ``accepted``, ``reason``, ``value``,
-    ``step``, ``wins`` and ``win_step`` (the round's winning step, if any).
+    ``step``, ``wins``, ``win_step`` (the round's winning step, if any) and
+    ``line_step`` (the step the move would have if no win ended the round).
     ``variants`` restricts the games (the board filter reaches the scan, so a
     one-game job never shuffles the other game's clicks). Built once per
     ``Tables`` and variant set.
@@ -131,7 +132,8 @@ def _judge(t: Tables, variants) -> DataFrame:
                 .withColumn("step", F.when(acc, F.col("_cstep")))
                 .withColumn("wins", F.when(acc, F.coalesce(F.col("_cstep") == F.col("win_step"),
                                                            F.lit(False))))
-                .drop("_cand", "_occupied", "_filled_at", "_cstep", "_cvalue", "_end_ord", "valid"))
+                .withColumnRenamed("_cstep", "line_step")
+                .drop("_cand", "_occupied", "_filled_at", "_cvalue", "_end_ord", "valid"))
 
 
 @job
@@ -178,8 +180,8 @@ def tic_tac_toe_results(t: Tables) -> DataFrame:
 
 
 def round_boards(t: Tables) -> DataFrame:
-    """Per two-player round: board size, ``moves`` (accepted moves by step) and
-    ``board_cells`` (row-major, one entry per cell: the move on it or null).
+    """Per two-player round: board size, ``winner``, ``moves`` (accepted moves by step)
+    and ``board_cells`` (row-major, one entry per cell: the move on it or null).
 
     One aggregation on the ``game_id`` partitioning; both arrays are bounded
     by the board (each cell is accepted at most once).
@@ -188,7 +190,8 @@ def round_boards(t: Tables) -> DataFrame:
     mv = F.struct((F.col("row") * F.col("width") + F.col("col")).alias("idx"),
                   F.col("step"), F.col("value"), F.col("seq"), F.col("row"), F.col("col"))
     b = (j.groupBy(*ROUND, "board_id", "variant", "height", "width")
-          .agg(F.collect_list(F.when(F.col("accepted"), mv)).alias("_moves"))
+          .agg(F.collect_list(F.when(F.col("accepted"), mv)).alias("_moves"),
+               F.max(F.when(F.col("wins"), F.col("value"))).alias("winner"))
           .withColumn("moves", F.array_sort(F.col("_moves"),
                                             lambda a, c: (a["step"] - c["step"]).cast("int")))
           .drop("_moves"))
