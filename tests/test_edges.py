@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridseq.operators import densify_grid, full_lines, line_runs, neighbor_count
-from gridseq.plans import clicks, ingest, minesweeper, move_review, players, reports, snapshots, two_player
+from gridseq.plans import (
+    clicks, ingest, loss_causes, minesweeper, move_review, players, ratings, reports, snapshots, two_player,
+)
 from tests.tables import make_tables
 
 
 def _jobs():
     found = []
-    for module in (clicks, two_player, move_review, minesweeper, players, reports, snapshots, ingest):
+    for module in (clicks, two_player, move_review, minesweeper, loss_causes, players, ratings, reports,
+                   snapshots, ingest):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             inner = getattr(fn, "__wrapped__", None)
             if inner is None or fn.__module__ != module.__name__:
