@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import bisect
 import zlib
+from array import array
 from collections import defaultdict
 from itertools import chain
 
@@ -47,49 +48,53 @@ class WordIds(dict):
 
     def forget(self):
         self.clear()
-        self.core, self.mark, self.cores, self.new = [], [], {}, []
-        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-        self._number(self.MARKS)
-
-    def _number(self, cores):
-        for core in cores:
-            self.cores[core] = len(self.cores)
-            self.new.append(core)
+        self.core, self.mark, self.new = array("q"), array("q"), list(self.MARKS)
+        self.cores = {core: at for at, core in enumerate(self.MARKS)}
+        self.ids = np.zeros(0, np.uint32)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def __missing__(self, word):
-        mark = self.MARKS.index(word[-1]) if len(word) > 1 and word[-1] in ".," and word[:-1].isalpha() else 0
-        core = word[:-1] if mark else word
+        core, mark = word, 0
+        if word[-1:] in (".", ",") and word[:-1].isalpha():
+            core, mark = word[:-1], self.cores[word[-1]]
         if core.isascii() and core.isalpha():
             core = core.lower()
-        if core not in self.cores:
-            self._number([core])
-        self.core.append(self.cores[core])
+        number = self.cores.get(core)
+        if number is None:
+            self.cores[core] = number = len(self.cores)
+            self.new.append(core)
+        self.core.append(number)
         self.mark.append(mark)
         self[word] = at = len(self)
         return at
 
     def _encode_new(self):
         """Encode new cores; those of letters alone together, told apart by their closing tokens."""
-        found = [None] * len(self.new)
-        plain = [at for at, core in enumerate(self.new) if core.isalpha()]
-        other = [at for at, core in enumerate(self.new) if not core.isalpha()]
+        starts, sizes = np.zeros(len(self.new), np.int64), np.zeros(len(self.new), np.int64)
+        found, made = [self.ids], len(self.ids)
+        letters = np.fromiter(map(str.isalpha, self.new), bool, len(self.new))
+        plain, other = np.flatnonzero(letters), np.flatnonzero(~letters).tolist()
         for start in range(0, len(plain), 1000):
             chosen = plain[start:start + 1000]
-            joined = " ".join(self.new[at] for at in chosen)
+            joined = " ".join([self.new[at] for at in chosen])
             ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, np.uint32)
             ends = np.flatnonzero(self.closes[ids]) + 1
             if len(ends) == len(chosen):
-                for at, part in zip(chosen, np.split(ids, ends[:-1])):
-                    found[at] = part
+                sizes[chosen] = np.diff(ends, prepend=0)
+                starts[chosen] = made + ends - sizes[chosen]
+                found.append(ids)
+                made += len(ids)
             else:
-                other += chosen
+                other += chosen.tolist()
         for start in range(0, len(other), 1000):
             chosen = other[start:start + 1000]
             for at, e in zip(chosen, self.tokenizer.encode_batch_fast([self.new[at] for at in chosen],
                                                                       add_special_tokens=False)):
-                found[at] = np.array(e.ids, np.uint32)
-        self.ids = np.concatenate([self.ids, *found])
-        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(f) for f in found]))
+                found.append(np.array(e.ids, np.uint32))
+                starts[at], sizes[at] = made, len(found[-1])
+                made += len(found[-1])
+        self.ids = np.concatenate(found)
+        self.starts, self.sizes = np.append(self.starts, starts), np.append(self.sizes, sizes)
         self.new = []
 
     def encode(self, texts) -> tuple[np.ndarray, np.ndarray]:
@@ -100,9 +105,9 @@ class WordIds(dict):
         words = np.fromiter(map(self.__getitem__, chain.from_iterable(split)), np.int64)
         if self.new:
             self._encode_new()
-        parts = np.column_stack([np.array(self.core, np.int64)[words],
-                                 np.array(self.mark, np.int64)[words]]).ravel() if len(words) else words
-        sizes = self.starts[parts + 1] - self.starts[parts]
+        parts = np.column_stack([np.frombuffer(side, np.int64)[words] for side in (self.core, self.mark)]
+                                ).ravel() if len(words) else words
+        sizes = self.sizes[parts]
         ends = np.cumsum(sizes)
         at = np.repeat(self.starts[parts] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
         text_ends = 2 * np.cumsum([0] + [len(s) for s in split])
