@@ -16,7 +16,8 @@ from gridseq.functions.shipping import ship_with_tasks
 from gridseq.llm.text import bounded_sample, documents, remainder, slices, utf8
 
 PASSAGE_BYTES = 400
-MOST_PASSAGES = 64
+PIECE_BYTES = 2500 * PASSAGE_BYTES
+LEARNED_PASSAGES = 64
 BUCKETS = 512
 RUNS = 4096
 WIDTH = 32
@@ -29,18 +30,20 @@ FOLDS, HELD_OUT = 3, 1
 def passages(texts) -> tuple[np.ndarray, np.ndarray]:
     """Features of every passage of the texts, and each text's number of passages.
 
-    A passage has PASSAGE_BYTES bytes, or a MOST_PASSAGES-th of its text if
-    that is longer, so the whole text counts. An empty text is one passage.
-    Features: shares of hashed byte pairs, how uneven they are, and how much of
-    the passage repeats itself.
+    A passage has PASSAGE_BYTES bytes, the last one of a text what is left. An
+    empty text is one passage. Features: shares of hashed byte pairs, how
+    uneven they are, and how much of the passage repeats itself.
     """
-    data, offsets = utf8(texts)
+    return _features(*utf8(texts))
+
+
+def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.diff(offsets)
-    width = np.maximum(PASSAGE_BYTES, -(-sizes // MOST_PASSAGES))
-    counts = np.maximum(1, -(-sizes // width))
+    counts = np.maximum(1, -(-sizes // PASSAGE_BYTES))
     first = np.cumsum(counts) - counts
     inside = np.arange(len(data)) - np.repeat(offsets[:-1], sizes)
-    passage = np.repeat(first, sizes) + inside // np.repeat(width, sizes)
+    passage = np.repeat(first, sizes) + inside // PASSAGE_BYTES
+    inside %= PASSAGE_BYTES
     pair = data.astype(np.uint32)
     pair[1:] += np.where(inside[1:] > 0, pair[:-1], 0) << np.uint32(8)
     bucket = (pair * np.uint32(2654435761)) >> np.uint32(32 - BUCKETS.bit_length() + 1)
@@ -52,7 +55,7 @@ def passages(texts) -> tuple[np.ndarray, np.ndarray]:
     for back in (2, 4):
         run[back:] = run[back:] * np.uint32(40503) + run[:-back]
     seen = np.zeros((total, RUNS), bool)
-    whole = inside - (passage - np.repeat(first, sizes)) * np.repeat(width, sizes) >= 7
+    whole = inside >= 7
     seen.ravel()[(passage * RUNS + (run * np.uint32(2654435761) >> np.uint32(33 - RUNS.bit_length())))[whole]] = True
     runs = np.bincount(passage[whole], minlength=total)
     fresh = (seen.sum(axis=1) + 1) / (RUNS * (1 - np.exp(-runs / RUNS)) + 1)
@@ -60,11 +63,37 @@ def passages(texts) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([np.sqrt(shares) * 4, *extra]).astype(np.float32), counts
 
 
-def _forward(p: dict, x: np.ndarray, counts: np.ndarray) -> dict:
-    starts = np.cumsum(counts) - counts
+def _joined(data: np.ndarray, spans) -> tuple[np.ndarray, np.ndarray]:
+    """The spans (start, end) of ``data`` end to end, and the offsets between them."""
+    parts = [data[start:end] for start, end in spans]
+    return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+
+
+def learned_passages(texts) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`passages`, with at most LEARNED_PASSAGES of a text, evenly spread over it."""
+    data, offsets = utf8(texts)
+    spans, counts = [], []
+    for start, end in zip(offsets[:-1], offsets[1:]):
+        counts.append(max(1, -(-(end - start) // PASSAGE_BYTES)))
+        if counts[-1] > LEARNED_PASSAGES:
+            at = start + PASSAGE_BYTES * np.linspace(0, counts[-1] - 1, LEARNED_PASSAGES).astype(np.int64)
+            spans += [(s, min(s + PASSAGE_BYTES, end)) for s in at]
+            counts[-1] = LEARNED_PASSAGES
+        else:
+            spans.append((start, end))
+    return _features(*_joined(data, spans))[0], np.array(counts)
+
+
+def _attention(p: dict, x: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each passage's encoding, the two factors of its attention, and the attention before softmax."""
     h = np.tanh(x @ p["encode"] + p["encode_bias"])
     a, g = np.tanh(h @ p["attend"]), 1 / (1 + np.exp(-(h @ p["gate"])))
-    e = (a * g) @ p["weigh"]
+    return h, a, g, (a * g) @ p["weigh"]
+
+
+def _forward(p: dict, x: np.ndarray, counts: np.ndarray) -> dict:
+    starts = np.cumsum(counts) - counts
+    h, a, g, e = _attention(p, x)
     e = np.exp(e - np.repeat(np.maximum.reduceat(e, starts), counts))
     w = e / np.repeat(np.add.reduceat(e, starts), counts)
     z = np.add.reduceat(w[:, None] * h, starts)
@@ -72,6 +101,32 @@ def _forward(p: dict, x: np.ndarray, counts: np.ndarray) -> dict:
             "score": 1 / (1 + np.exp(-(z @ p["score"] + p["score_bias"])))}
 
 
+def predict(p: dict, texts, piece_bytes: int = PIECE_BYTES) -> np.ndarray:
+    """Scores of the texts, each over all its passages.
+
+    Texts are encoded ``piece_bytes`` (whole passages) at a time. The sums of
+    the softmax are kept relative to the highest attention so far, so memory
+    does not grow with a text's number of passages.
+    """
+    data, offsets = utf8(texts)
+    sizes = np.diff(offsets)
+    top, total = np.full(len(sizes), -np.inf), np.zeros(len(sizes))
+    z = np.zeros((len(sizes), WIDTH))
+    for at in range(0, max(1, sizes.max(initial=0)), piece_bytes):
+        left = np.flatnonzero((sizes > at) | (at == 0))
+        starts = offsets[left] + at
+        x, counts = _features(*_joined(data, zip(starts, np.minimum(starts + piece_bytes, offsets[left + 1]))))
+        h, _, _, e = _attention(p, x)
+        first = np.cumsum(counts) - counts
+        highest = np.maximum(top[left], np.maximum.reduceat(e, first))
+        e = np.exp(e - np.repeat(highest, counts))
+        keep = np.exp(top[left] - highest)
+        total[left] = total[left] * keep + np.add.reduceat(e, first)
+        z[left] = z[left] * keep[:, None] + np.add.reduceat(e[:, None] * h, first)
+        top[left] = highest
+    return 1 / (1 + np.exp(-(z / total[:, None] @ p["score"] + p["score_bias"])))
+
+
 def _gradients(p: dict, x: np.ndarray, counts: np.ndarray, label: np.ndarray, weight: np.ndarray) -> dict:
     f = _forward(p, x, counts)
     out = (f["score"] - label) * weight / weight.sum()
@@ -126,7 +181,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     """Fit on about ``sample_per_label`` documents of each label, 0 or 1.
 
     Documents of the held-out fold are never used. The driver receives at most
-    MOST_PASSAGES feature rows per example.
+    LEARNED_PASSAGES feature rows per example.
     """
     marks = (labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
              .filter(F.col("label").isin(0, 1) & (remainder("id", FOLDS) != HELD_OUT)).distinct())
@@ -135,7 +190,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
     def encode(batches):
         for batch in slices(batches, 1, most_rows=512):
-            rows, counts = passages(batch.column(1))
+            rows, counts = learned_passages(batch.column(1))
             ends = np.cumsum(counts)
             found = [rows[e - c:e].astype(np.float16).tobytes() for e, c in zip(ends, counts)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found, pa.binary())],
@@ -159,11 +214,11 @@ def score_quality(docs: DataFrame, model: dict | None, doc_id: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):
-        for batch in slices(batches, 1, most_bytes=1 << 20):
+        for batch in slices(batches, 1, most_bytes=PIECE_BYTES):
             if shared.value is None:
                 scores = np.full(len(batch), 0.5)
             else:
-                scores = _forward(shared.value, *passages(batch.column(1)))["score"].astype(np.float64)
+                scores = predict(shared.value, batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
