@@ -2,7 +2,9 @@
 
 Two texts are as alike as the sets of byte n-grams they contain. A text is
 compared with a fixed set of landmark texts, and one ridge regression per
-language on these likenesses (in the Nystrom feature space) scores it.
+language on these likenesses (in the Nystrom feature space) scores it. The
+likeness is a sum over shared n-grams, so a fitted model is a table of weights
+of the landmarks' n-grams, and a text looks up those it has.
 """
 
 from __future__ import annotations
@@ -13,53 +15,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridseq.functions.shipping import ship_with_tasks
-from gridseq.llm.text import bounded_sample, documents, remainder, slices, utf8
+from gridseq.llm.text import LOWER, bounded_sample, documents, remainder, slices, utf8
 
 GRAMS = (2, 3, 4)
-BUCKETS = 1 << 13
+PIECE_BYTES = 1 << 20
 LANDMARKS = 128
+LANDMARK_BYTES = 1 << 16
 SAMPLE_PER_LANGUAGE = 500
 RIDGE = 0.1
 UNDETERMINED = "und"
 FOLDS, HELD_OUT = 3, 1
 
 
-def presence(texts) -> np.ndarray:
-    """One row per text with 1 for every hashed n-gram that occurs in it."""
-    data, offsets = utf8(texts)
-    found = np.zeros((len(texts), BUCKETS), np.float32)
-    row = np.repeat(np.arange(len(texts), dtype=np.int64) * BUCKETS, np.diff(offsets))
-    left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-    code = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint32)
-    value = np.zeros(len(data), np.uint32)
-    for size in range(1, max(GRAMS) + 1):
-        value = value[:len(data) - size + 1] * np.uint32(257) + code[size - 1:]
-        if size in GRAMS:
-            whole = left[:len(value)] >= size
-            bucket = (value * np.uint32(2654435761)) >> np.uint32(32 - BUCKETS.bit_length() + 1)
-            found.ravel()[(row[:len(value)] + bucket)[whole]] = 1
+def grams(data: np.ndarray) -> np.ndarray:
+    """The distinct byte n-grams of a text, A-Z in lower case, as sorted numbers.
+
+    A number consists of the n-gram's length and bytes, so no two n-grams share one.
+    """
+    found = np.zeros(0, np.uint64)
+    for at in range(0, len(data), PIECE_BYTES):
+        piece = np.frombuffer(LOWER, np.uint8)[data[at:at + PIECE_BYTES + max(GRAMS) - 1]].astype(np.uint64)
+        value, parts = piece, [found]
+        for size in range(2, max(GRAMS) + 1):
+            value = value[:-1] << np.uint64(8) | piece[size - 1:]
+            if size in GRAMS:
+                parts.append(value | np.uint64(size << 32))
+        found = np.sort(np.concatenate(parts))
+        found = found[np.append(True, found[1:] != found[:-1])[:len(found)]]
     return found
 
 
-def kernel(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Shared n-grams, normalized so that a text's likeness to itself is 1."""
-    sizes = np.sqrt(np.outer(np.maximum(x.sum(axis=1), 1), np.maximum(y.sum(axis=1), 1)))
-    return (x @ y.T) / sizes
+def each_grams(texts, most_bytes: int | None = None):
+    """The n-grams of every text of an Arrow array, or of its first ``most_bytes``."""
+    data, offsets = utf8(texts)
+    for start, end in zip(offsets[:-1], offsets[1:]):
+        yield grams(data[start:end][:most_bytes])
+
+
+def places(own: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where in ``known`` the n-grams stand that ``own`` shares with it."""
+    place = np.minimum(np.searchsorted(known, own), len(known) - 1)
+    return place[known[place] == own]
 
 
-def fit(labels: list[str], features: np.ndarray, landmarks: int = LANDMARKS) -> dict | None:
-    """Landmarks and one column of weights per language; None without examples."""
-    if not labels:
+def likeness(texts, landmarks: list[np.ndarray]):
+    """For each text's n-grams, the part shared with each landmark; 1 with itself."""
+    sizes = np.array([len(m) for m in landmarks])
+    known, place = np.unique(np.concatenate(landmarks), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    for own in texts:
+        has = np.zeros(len(known), bool)
+        has[places(own, known)] = True
+        yield np.add.reduceat(has[place], starts, dtype=np.int64) / np.sqrt(sizes * max(len(own), 1))
+
+
+def fit(labels: list[str], features: np.ndarray, landmarks: list[np.ndarray]) -> dict | None:
+    """Weights per language of every n-gram of the landmarks; None without examples.
+
+    ``features`` has each example's likeness to the landmarks.
+    """
+    if not labels or not landmarks:
         return None
     names = sorted(set(labels))
     labels = np.array(labels)
-    turn = np.zeros(len(labels), int)
-    for name in names:
-        turn[labels == name] = np.arange((labels == name).sum())
-    chosen = features[np.argsort(turn, kind="stable")[:landmarks]]
-    values, vectors = np.linalg.eigh(kernel(chosen, chosen).astype(np.float64))
+    values, vectors = np.linalg.eigh(np.array(list(likeness(landmarks, landmarks))))
     root = vectors / np.sqrt(np.maximum(values, 1e-6))
-    mapped = kernel(features, chosen) @ root
+    mapped = features @ root
     wanted = np.where(labels[:, None] == np.array(names), 1.0, -1.0)
     # Every language weighs the same, however many examples it has.
     weight = 1.0 / (wanted > 0).sum(axis=0)[np.argmax(wanted, axis=1)]
@@ -67,8 +88,11 @@ def fit(labels: list[str], features: np.ndarray, landmarks: int = LANDMARKS) ->
     mapped = np.column_stack([mapped, np.ones(len(mapped))])
     inner = mapped.T @ (mapped * weight[:, None]) + RIDGE * np.eye(mapped.shape[1])
     solved = np.linalg.solve(inner, mapped.T @ (wanted * weight[:, None]))
-    return {"names": names, "landmarks": chosen, "bias": solved[-1],
-            "weights": (root @ solved[:-1]).astype(np.float32)}
+    sizes = np.array([len(m) for m in landmarks])
+    known, place = np.unique(np.concatenate(landmarks), return_inverse=True)
+    shares = np.repeat(root @ solved[:-1] / np.sqrt(sizes)[:, None], sizes, axis=0)
+    weights = np.column_stack([np.bincount(place, column) for column in shares.T])
+    return {"names": names, "grams": known, "weights": weights.astype(np.float32), "bias": solved[-1]}
 
 
 def has_letter(texts) -> np.ndarray:
@@ -80,7 +104,9 @@ def predict(model: dict | None, texts) -> tuple[list[str], np.ndarray]:
     lettered = has_letter(texts)
     if model is None or not len(texts):
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-    margins = kernel(presence(texts), model["landmarks"]) @ model["weights"] + model["bias"]
+    margins = np.tile(model["bias"], (len(texts), 1))
+    for row, own in zip(margins, each_grams(texts)):
+        row += model["weights"][places(own, model["grams"])].sum(axis=0) / np.sqrt(max(len(own), 1))
     best = margins.argmax(axis=1)
     score = np.clip((margins[np.arange(len(best)), best] + 1) / 2, 0, 1)
     names = [model["names"][b] if ok else UNDETERMINED for b, ok in zip(best, lettered)]
@@ -92,23 +118,32 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
     """Fit on about ``sample_per_language`` documents of each language.
 
     Only documents with a language and outside the held-out fold are used.
-    What reaches the driver is the fixed-size n-gram set of each example.
+    The landmarks are about LANDMARKS of them, evenly from all languages; of a
+    long one its first LANDMARK_BYTES serve, as they only are what texts are
+    compared with. Of the other examples the driver receives their likenesses.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     usable = rows.filter(F.col("lang").isNotNull() & (remainder("id", FOLDS) != HELD_OUT))
 
-    def encode(batches):
-        for batch in slices(batches, 1, most_rows=256):
-            bits = np.packbits(presence(batch.column(1)).astype(bool), axis=1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([b.tobytes() for b in bits])],
-                                             ["lang", "bits"])
+    def collected(per_language, encode):
+        def encoded(batches):
+            for batch in slices(batches, 1, most_rows=256):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array([e.tobytes() for e in encode(batch.column(1))], pa.binary())],
+                    ["lang", "found"])
+
+        sample = bounded_sample(usable, "lang", "id", per_language).select("lang", "text")
+        return sorted((r[0], bytes(r[1])) for r in sample.mapInArrow(encoded, "lang string, found binary").collect())
 
-    sample = bounded_sample(usable, "lang", "id", sample_per_language).select("lang", "text")
-    found = sorted((r[0], bytes(r[1])) for r in sample.mapInArrow(encode, "lang string, bits binary").collect())
-    if not found:
+    languages = usable.select("lang").distinct().count()
+    heads = collected(-(-LANDMARKS // max(languages, 1)), lambda texts: each_grams(texts, LANDMARK_BYTES))
+    landmarks = [np.frombuffer(h[1], np.uint64) for h in heads if h[1]]
+    if not landmarks:
         return None
-    bits = np.frombuffer(b"".join(f[1] for f in found), np.uint8).reshape(len(found), -1)
-    return fit([f[0] for f in found], np.unpackbits(bits, axis=1).astype(np.float32))
+    shared = docs.sparkSession.sparkContext.broadcast(landmarks)
+    found = collected(sample_per_language, lambda texts: likeness(each_grams(texts), shared.value))
+    features = np.frombuffer(b"".join(f[1] for f in found), np.float64).reshape(len(found), -1)
+    return fit([f[0] for f in found], features, landmarks)
 
 
 def predict_languages(docs: DataFrame, model: dict | None, doc_id: str = "doc_id",
