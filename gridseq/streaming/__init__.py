@@ -1,14 +1,18 @@
-"""Structured Streaming: click ingestion, live results and event-time operators."""
+"""Structured Streaming: click ingestion, live decisions, results and activity, and stateful operators."""
 
 from gridseq.streaming.clicks import (
-    click_stream, close_prefix_job, first_seen_moves, run_first_seen_moves, run_prefix_job,
-    run_stream_daily_activity, run_stream_game_results, run_stream_ingest,
+    click_stream, first_seen_moves, read_daily_activity, run_first_seen_moves, run_stream_daily_activity,
+    run_stream_game_results, run_stream_ingest,
 )
-from gridseq.streaming.stateful import (
-    event_time_fold, stream_capped_toggle, stream_episodes, stream_first_run, stream_first_seen,
+from gridseq.streaming.decisions import close_decisions, ended_rounds, flag_decisions, run_decisions, win_alerts
+from gridseq.streaming.sequenced import (
+    episodes_in_sequence, first_run_in_sequence, fold_in_sequence, new_items, stream_first_seen,
+    toggles_in_sequence, with_history,
 )
+from gridseq.streaming.stateful import event_time_fold, stream_capped_toggle, stream_episodes, stream_first_run
 
-__all__ = ["click_stream", "close_prefix_job", "event_time_fold", "first_seen_moves", "run_first_seen_moves",
-           "run_prefix_job", "run_stream_daily_activity", "run_stream_game_results",
-           "run_stream_ingest", "stream_capped_toggle", "stream_episodes", "stream_first_run",
-           "stream_first_seen"]
+__all__ = ["click_stream", "close_decisions", "ended_rounds", "episodes_in_sequence", "event_time_fold",
+           "first_run_in_sequence", "first_seen_moves", "flag_decisions", "fold_in_sequence", "new_items",
+           "read_daily_activity", "run_decisions", "run_first_seen_moves", "run_stream_daily_activity",
+           "run_stream_game_results", "run_stream_ingest", "stream_capped_toggle", "stream_episodes",
+           "stream_first_run", "stream_first_seen", "toggles_in_sequence", "win_alerts", "with_history"]

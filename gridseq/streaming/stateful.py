@@ -1,8 +1,6 @@
 """Event-time stateful operators on streams, with Python state per key.
 
-``stream_first_seen`` decides rows as they arrive. The other three operators
-share ``event_time_fold``: each key keeps a small Python
-state and the rows not yet final. A row is final once the watermark (largest
+The operators share ``event_time_fold``: each key keeps a small Python state and the rows not yet final. A row is final once the watermark (largest
 event time seen minus ``delay``) passes it; final rows are applied in
 ``order`` (which starts with the event time), so disorder within ``delay``
 does not change the result. Rows arriving behind the watermark are dropped by
@@ -51,51 +49,6 @@ def _cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-# --- first row per key -----------------------------------------------------------
-
-
-def stream_first_seen(sdf: DataFrame, keys, ts: str, delay: str) -> DataFrame:
-    """Emit a key's row unless one emitted before lies within ``delay`` of it.
-
-    ``ts`` is the event time (TIMESTAMP, or TIMESTAMP_NTZ read as UTC). A
-    micro-batch is taken in ``ts`` order, whatever the order of its files, and
-    copies further apart than ``delay`` are emitted again. Rows without a time
-    cannot be placed and are left out. The state is one
-    time per key and leaves once the watermark is ``delay`` past it.
-    """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    names = sdf.columns
-    span = int(pd.Timedelta(delay).total_seconds() * 1_000_000)
-    event = utc_instant(ts) if dict(sdf.dtypes)[ts] == "timestamp_ntz" else F.col(ts)
-    prepared = (sdf.withColumn("_fs_event", event).withColumn("_fs_at", F.unix_micros("_fs_event"))
-                   .withWatermark("_fs_event", delay))
-    prepared, schema = _exact_longs(prepared, sdf.schema, sdf.schema)
-
-    def step(key: Tuple[Any, ...], pdfs: Iterator[pd.DataFrame],
-             state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = state.get[0] if state.exists else None
-        frames = list(pdfs)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.sort_values("_fs_at", kind="stable")
-        fresh = []
-        for at in rows["_fs_at"].tolist():
-            fresh.append(last is None or abs(at - last) > span)
-            if fresh[-1]:
-                last = at if last is None else max(last, at)
-        state.update((int(last),))
-        state.setTimeoutTimestamp((int(last) + span) // 1000 + 1)
-        if any(fresh):
-            yield rows.loc[fresh, names]
-
-    emitted = prepared.filter(F.col("_fs_at").isNotNull()).groupBy(*keys).applyInPandasWithState(
-        step, schema, "last long", "append", GroupStateTimeout.EventTimeTimeout)
-    return _cast_to(emitted, sdf.schema)
-
-
 def event_time_fold(sdf: DataFrame, keys, order, ts: str, delay: str,
                     prepare: dict[str, Column], init: Callable[[pd.Series], Any],
                     apply: Callable[[Any, pd.DataFrame], tuple[Any, pd.DataFrame | None]],

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from gridseq.plans import clicks, ingest, minesweeper, two_player
 from gridseq.sources.tables import Tables
-from gridseq.streaming import clicks as live
-from gridseq.streaming.stateful import stream_first_seen
+from gridseq.streaming import clicks as live, decisions
+from gridseq.streaming.sequenced import rocksdb_state, stream_first_seen, timed, toggles_in_sequence
 from tests.oracle import spark_rows
 
 
@@ -68,55 +68,102 @@ def test_stream_ingest_matches_batch(spark, split_source, path):
     assert spark_rows(got) == spark_rows(ingest.ingest_moves(spark, path).select(*cols))
 
 
+def in_two_runs(split_source, run):
+    """Half the files, a stop, then the rest: late rows reach a restarted job."""
+    source = fresh()
+    files = sorted(os.listdir(split_source))
+    for part in (files[:2], files[2:]):
+        for name in part:
+            shutil.copy(os.path.join(split_source, name), source)
+        yield run(source)
+
+
 def test_stream_results_match_merge(spark, split_source, path):
     out = fresh()
-    live.run_stream_game_results(spark, path, split_source, f"{out}/r", f"{out}/c",
-                                 files_per_trigger=1).awaitTermination()
+    for query in in_two_runs(split_source, lambda source: live.run_stream_game_results(
+            spark, path, source, f"{out}/r", f"{out}/c", files_per_trigger=1)):
+        query.awaitTermination()
     expected = ingest.round_results_for(Tables(spark, path))
     assert spark_rows(ingest.read_results(spark, f"{out}/r")) == spark_rows(expected)
 
 
-def test_stream_flag_actions_match_batch(spark, split_source, path):
+def test_stream_daily_activity_matches_batch(spark, split_source, path):
     out = fresh()
-    live.run_prefix_job(spark, path, split_source, f"{out}/o", f"{out}/c",
-                        live._flag_decisions, ["move_id"], files_per_trigger=1).awaitTermination()
-    live.close_prefix_job(spark, path, f"{out}/o", f"{out}/c", live._flag_decisions, ["move_id"])
-    cols = ["move_id", "game_id", "round", "seq", "row", "col", "action", "active_count", "remaining"]
-    got = spark.read.parquet(f"{out}/o").select(*cols)
-    assert spark_rows(got) == spark_rows(minesweeper.flag_actions(spark, path).select(*cols))
+    for query in in_two_runs(split_source, lambda source: live.run_stream_daily_activity(
+            spark, path, source, f"{out}/o", f"{out}/c", files_per_trigger=1)):
+        query.awaitTermination()
+    got = live.read_daily_activity(spark, f"{out}/o")
+    batch = clicks.daily_activity(spark, path).filter("clicks > 0").select("day", "variant", "clicks")
+    assert spark_rows(got.select("day", "variant", "clicks")) == spark_rows(batch)
+    games = (clicks.clean_clicks(Tables(spark, path)).groupBy(F.to_date("opened_ts").alias("day"), "variant")
+             .agg(F.count_distinct("game_id").alias("games")))
+    assert spark_rows(got.select("day", "variant", "games")) == spark_rows(games)
 
 
-def test_stream_alerts_match_batch_wins(spark, split_source, path):
-    out = fresh()
-    live.run_prefix_job(spark, path, split_source, f"{out}/o", f"{out}/c",
-                        live._win_alerts, ["game_id", "round"], files_per_trigger=1).awaitTermination()
-    live.close_prefix_job(spark, path, f"{out}/o", f"{out}/c", live._win_alerts, ["game_id", "round"])
-    got = spark.read.parquet(f"{out}/o").select("game_id", "round", "winner", "win_seq")
-    wins = two_player.connect_four_results(spark, path).filter("outcome = 'win'")
-    assert spark_rows(got) == spark_rows(wins.select("game_id", "round", "winner", "win_seq"))
+def expected_flags(spark, path):
+    return minesweeper.flag_actions(spark, path)
 
 
-def test_stream_episodes_match_batch(spark, split_source, path):
-    out = fresh()
-    live.run_prefix_job(spark, path, split_source, f"{out}/o", f"{out}/c",
-                        live._episode_ends, ["game_id", "round"], files_per_trigger=1).awaitTermination()
-    live.close_prefix_job(spark, path, f"{out}/o", f"{out}/c", live._episode_ends, ["game_id", "round"])
-    got = spark.read.parquet(f"{out}/o").drop("batch")
-    res = minesweeper.minesweeper_results(spark, path)
+def expected_alerts(spark, path):
     t = Tables(spark, path)
-    restarts = clicks.clean_clicks(t).filter("is_restart").select("game_id", "round").distinct()
-    expected = res.filter("outcome != 'open'").unionByName(
+    moves = two_player.judged_moves(t, ("connect4",)).filter("wins").select("game_id", "round", "move_id")
+    return (two_player.connect_four_results(t).filter("outcome = 'win'").join(moves, ["game_id", "round"])
+            .select("game_id", "round", "winner", "win_seq", F.col("move_id").alias("win_move_id")))
+
+
+def expected_rounds(spark, path):
+    res = minesweeper.minesweeper_results(spark, path)
+    restarts = clicks.clean_clicks(Tables(spark, path)).filter("is_restart").select("game_id", "round").distinct()
+    return res.filter("outcome != 'open'").unionByName(
         res.filter("outcome = 'open'").join(restarts, ["game_id", "round"], "left_semi"))
-    assert spark_rows(got.select(*expected.columns)) == spark_rows(expected)
 
 
-def test_stream_daily_activity_matches_batch(spark, split_source, path):
-    out = fresh()
-    live.run_stream_daily_activity(spark, path, split_source, f"{out}/o", f"{out}/c",
-                                   files_per_trigger=1).awaitTermination()
-    got = spark.read.parquet(f"{out}/o").select("day", "variant", "clicks")
-    batch = clicks.daily_activity(spark, path).filter("clicks > 0").select("day", "variant", "clicks")
-    assert spark_rows(got) == spark_rows(batch)
+@pytest.mark.parametrize("decide,expected", [
+    (decisions.flag_decisions, expected_flags), (decisions.win_alerts, expected_alerts),
+    (decisions.ended_rounds, expected_rounds)], ids=["flags", "alerts", "rounds"])
+def test_decisions_are_final_and_match_the_batch_job(spark, split_source, path, decide, expected):
+    """Files out of order, a stop and restart, then the closing of the input."""
+    out, before, source = fresh(), set(), None
+    want = expected(spark, path)
+
+    def written():
+        rows = [tuple(r) for r in spark.read.parquet(f"{out}/o").select(*want.columns).collect()]
+        assert len(set(rows)) == len(rows) and before <= set(rows)
+        return set(rows)
+
+    def run(folder):
+        nonlocal source
+        source = folder
+        return decisions.run_decisions(spark, path, folder, f"{out}/o", f"{out}/c", decide, files_per_trigger=1)
+
+    for query in in_two_runs(split_source, run):
+        query.awaitTermination()
+        before = written()
+    for _ in range(2):
+        decisions.close_decisions(spark, path, source, f"{out}/o", f"{out}/c", decide)
+        before = written()
+    assert before == {tuple(r) for r in want.collect()} and before
+
+
+def test_waiting_ends_and_idle_games_are_forgotten_after_the_patience(spark):
+    """Made-up clicks: number 2 of game 1 never arrives; game 2 moves the time on."""
+    schema = "game long, seq long, id long, at timestamp_ntz, item string"
+    start = dt.datetime(2026, 3, 1)
+    files = [[(1, 1, 1, start, "a"), (1, 3, 3, start, "b")], [(2, 1, 5, start + dt.timedelta(days=2), "a")],
+             [(2, 2, 6, start + dt.timedelta(days=40), "a")]]
+    folder, out, seen = fresh(), fresh(), []
+    for number, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{number}")
+        stream = timed(spark.readStream.schema(schema).parquet(f"{folder}/*"), "at")
+        with rocksdb_state(spark):
+            (toggles_in_sequence(stream, "game", "seq", "id", F.col("item"), F.lit(1), F.lit(False), ["game", "seq"],
+                                 patience="7 days").writeStream.option("checkpointLocation", f"{out}/c")
+             .format("parquet").trigger(availableNow=True).start(f"{out}/o").awaitTermination())
+        seen.append(sorted((r.game, r.seq, r.action) for r in spark.read.parquet(f"{out}/o").collect()))
+    assert seen[:2] == [[(1, 1, "on")], [(1, 1, "on"), (2, 1, "on")]]
+    assert seen[2] == [(1, 1, "on"), (1, 3, "rejected"), (2, 1, "on"), (2, 2, "off")]
+    state = spark.read.format("statestore").option("stateVarName", "active").load(f"{out}/c")
+    assert state.count() <= 1
 
 
 def test_first_seen_takes_copies_in_time_order_and_again_after_the_delay(spark):
@@ -127,26 +174,7 @@ def test_first_seen_takes_copies_in_time_order_and_again_after_the_delay(spark):
     rows = [(7, start + late, name) for name, late in times.items()]
     spark.createDataFrame(rows, "id long, at timestamp_ntz, name string").coalesce(1).write.parquet(f"{folder}/x")
     stream = spark.readStream.schema("id long, at timestamp_ntz, name string").parquet(f"{folder}/*")
-    (stream_first_seen(stream, "id", "at", "1 day").writeStream.format("parquet")
-     .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start(f"{out}/o").awaitTermination())
+    with rocksdb_state(spark):
+        (stream_first_seen(stream, "id", "at", "1 day").writeStream.format("parquet")
+         .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start(f"{out}/o").awaitTermination())
     assert sorted(r["name"] for r in spark.read.parquet(f"{out}/o").collect()) == ["b", "c"]
-
-
-def test_flag_decisions_never_change_after_a_restart(spark, split_source, path):
-    """Half the files arrive after a stop; what was written stays, and nothing is repeated."""
-    source, out = fresh(), fresh()
-    files = sorted(os.listdir(split_source))
-    cols = ["move_id", "action", "active_count", "remaining"]
-    before = set()
-    for part in (files[:2], files[2:]):
-        for name in part:
-            shutil.copy(os.path.join(split_source, name), source)
-        live.run_prefix_job(spark, path, source, f"{out}/o", f"{out}/c", live._flag_decisions,
-                            ["move_id"]).awaitTermination()
-        rows = [tuple(r) for r in spark.read.parquet(f"{out}/o").select(*cols).collect()]
-        assert before <= set(rows) and len({r[0] for r in rows}) == len(rows)
-        before = set(rows)
-    for _ in range(2):
-        live.close_prefix_job(spark, path, f"{out}/o", f"{out}/c", live._flag_decisions, ["move_id"])
-        rows = spark_rows(spark.read.parquet(f"{out}/o").select(*cols))
-        assert rows == spark_rows(minesweeper.flag_actions(spark, path).select(*cols))
