@@ -7,13 +7,14 @@ from gridseq.operators.grid import (
 )
 from gridseq.operators.sequence import (
     CappedToggleState, capped_toggle, coverage_completion, episode_summary,
-    first_write_wins, flag_streaks, ordered_steps, round_robin, row_numbers, split_on_reset, take_until,
+    first_write_wins, flag_streaks, funnel_times, ordered_steps, round_robin, row_numbers, running_counts,
+    split_on_reset, take_until,
 )
 
 __all__ = [
     "CappedToggleState", "capped_toggle", "cell_lines", "coverage_completion",
     "densify_grid", "episode_summary", "explode_grid", "first_run",
-    "first_write_wins", "flag_streaks", "full_lines", "grid_cells", "line_runs",
+    "first_write_wins", "flag_streaks", "full_lines", "funnel_times", "grid_cells", "line_runs",
     "neighbor_count", "ordered_steps", "reconcile_flags", "round_robin",
-    "row_numbers", "run_completions", "sample_exact", "split_on_reset", "take_until",
+    "row_numbers", "run_completions", "running_counts", "sample_exact", "split_on_reset", "take_until",
 ]

@@ -65,39 +65,70 @@ def take_until(df: DataFrame, keys, order, stop, mark_col: str | None = None) ->
 
 
 def split_on_reset(df: DataFrame, keys, order, reset, episode_col: str = "episode",
-                   flag_col: str = "is_reset", reset_opens: bool = True) -> DataFrame:
+                   flag_col: str = "is_reset", reset_opens: bool = True, bucket=None) -> DataFrame:
     """Number the episodes of each key, a reset row separating them.
 
     ``episode`` starts at 0. With ``reset_opens`` a reset row counts itself,
     so it carries the number of the episode it opens; otherwise it carries the
-    number of resets strictly before it, i.e. the episode it closes.
+    number of resets strictly before it, i.e. the episode it closes. With
+    ``bucket`` (see ``running_counts``) a large key is spread over tasks.
     """
     is_reset = _flag(reset)
+    if bucket is not None:
+        counted = running_counts(df.withColumn(flag_col, is_reset), keys, order, bucket,
+                                 {episode_col: F.col(flag_col)})
+        own = F.lit(0) if reset_opens else F.col(flag_col).cast("long")
+        return counted.withColumn(episode_col, F.col(episode_col) - own)
     frame_end = Window.currentRow if reset_opens else -1
     w = _window(keys, order).rowsBetween(Window.unboundedPreceding, frame_end)
     return (df.withColumn(flag_col, is_reset)
               .withColumn(episode_col, F.count_if(F.col(flag_col)).over(w).cast("long")))
 
 
-def row_numbers(df: DataFrame, keys, order, bucket, number_col: str) -> DataFrame:
-    """Number each key's rows from 1 in ``order``, without ordering a whole key in one task.
+def running_counts(df: DataFrame, keys, order, bucket, counts: dict[str, Column]) -> DataFrame:
+    """Count, per key, the rows meeting each condition up to and including every row in ``order``.
 
-    ``bucket`` is a column that never decreases along ``order``. Rows are
-    ordered within ``(keys, bucket)`` only; one count per bucket gives the
-    number each bucket starts from.
+    ``counts`` maps new columns to conditions. ``bucket`` is a column that
+    never decreases along ``order``. Rows are ordered within ``(keys, bucket)``
+    only, and one sum per bucket gives what each starts from, so a key with
+    very many rows is spread over tasks.
     """
     keys = _names(keys)
-    rows = df.withColumn("_rn_bucket", col_of(bucket))
-    parts = keys + ["_rn_bucket"]
-    before = _window(keys, "_rn_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (rows.groupBy(*parts).agg(F.count(F.lit(1)).alias("_rn_n"))
-                  .withColumn("_rn_start", F.coalesce(F.sum("_rn_n").over(before), F.lit(0)))
-                  .select(*[F.col(k).alias(f"_rn_key{i}") for i, k in enumerate(parts)], "_rn_start"))
-    same = [F.col(k).eqNullSafe(F.col(f"_rn_key{i}")) for i, k in enumerate(parts)]
-    inside = rows.withColumn("_rn_inside", F.row_number().over(_window(parts, order)))
-    return (inside.join(starts, same)
-                  .withColumn(number_col, (F.col("_rn_start") + F.col("_rn_inside")).cast("long"))
-                  .select(*df.columns, number_col))
+    rows = df.withColumn("_rc_bucket", col_of(bucket))
+    parts = keys + ["_rc_bucket"]
+    before = _window(keys, "_rc_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy(*parts).agg(*[F.count_if(_flag(c)).alias(f"_rc_n_{n}") for n, c in counts.items()])
+                  .select(*[F.col(k).alias(f"_rc_key{i}") for i, k in enumerate(parts)],
+                          *[F.coalesce(F.sum(f"_rc_n_{n}").over(before), F.lit(0)).alias(f"_rc_start_{n}")
+                            for n in counts]))
+    same = [F.col(k).eqNullSafe(F.col(f"_rc_key{i}")) for i, k in enumerate(parts)]
+    upto = _window(parts, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = rows.withColumns({f"_rc_in_{n}": F.count_if(_flag(c)).over(upto) for n, c in counts.items()})
+    return inside.join(starts, same).select(*[F.col(c) for c in df.columns if c not in counts], *[
+        (F.col(f"_rc_start_{n}") + F.col(f"_rc_in_{n}")).cast("long").alias(n) for n in counts])
+
+
+def row_numbers(df: DataFrame, keys, order, bucket, number_col: str) -> DataFrame:
+    """Number each key's rows from 1 in ``order``; ``bucket`` spreads a large key, see ``running_counts``."""
+    return running_counts(df, keys, order, bucket, {number_col: F.lit(True)})
+
+
+def funnel_times(df: DataFrame, keys, ts, steps: dict[str, Column]) -> DataFrame:
+    """When each key first got through every step of a funnel, later than the step before.
+
+    ``steps`` maps new columns to the conditions of the steps, in order.
+    Returns keys that took the first step; steps not reached are null. Each
+    step is one minimum per key, combined before the shuffle, so no key's rows
+    are ever ordered.
+    """
+    keys, reached, last = _names(keys), None, None
+    for name, condition in steps.items():
+        rows = df.filter(condition).select(*keys, col_of(ts).alias("_ft_at")).distinct()
+        if reached is not None:
+            rows = rows.join(reached.select(*keys, F.col(last).alias("_ft_after")), keys).filter("_ft_at > _ft_after")
+        found = rows.groupBy(*keys).agg(F.min("_ft_at").alias(name))
+        reached, last = found if reached is None else reached.join(found, keys, "left"), name
+    return reached
 
 
 def round_robin(df: DataFrame, keys, order, n: int = 2, base: int = 0,

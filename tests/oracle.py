@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-TABLES = ["boards", "players", "games", "moves", "mine_layouts", "snapshots"]
+TABLES = ["boards", "players", "games", "moves", "mine_layouts", "snapshots", "events"]
 
 
 def duck(folder):

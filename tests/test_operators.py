@@ -1,6 +1,7 @@
 """Small hand-worked cases for the generic operators."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -151,3 +152,15 @@ def test_row_numbers_equal_one_window_per_key(spark):
     got = row_numbers(df, "k", ["v", "id"], F.floor(F.col("v") / 10), "n")
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("v", "id")))
     assert sorted(map(tuple, got.select("id", "n").collect())) == sorted(map(tuple, want.select("id", "n").collect()))
+
+
+def test_one_key_with_half_of_all_rows_is_split_in_buckets(spark):
+    rng = random.Random(4)
+    rows = [(0 if n % 2 else n % 50, n, rng.choice("abcr")) for n in range(20_000)]
+    df = spark.createDataFrame(rows, "k long, seq long, item string").repartition(8)
+    for opens in (True, False):
+        plain = split_on_reset(df, "k", "seq", F.col("item") == "r", reset_opens=opens)
+        split = split_on_reset(df, "k", "seq", F.col("item") == "r", reset_opens=opens,
+                               bucket=F.floor(F.col("seq") / 1000))
+        columns = ["k", "seq", "episode", "is_reset"]
+        assert sorted(plain.select(columns).collect()) == sorted(split.select(columns).collect())
