@@ -9,6 +9,7 @@ number among the pieces of equal length.
 from __future__ import annotations
 
 import bisect
+import sys
 import zlib
 from array import array
 from collections import defaultdict
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from tokenizers import Tokenizer
 
 from gridseq.functions.shipping import ship_with_tasks
 from gridseq.llm.text import documents, slices, tokenizer_file
@@ -26,7 +28,18 @@ from gridseq.session import materialize
 
 CAPACITY = 2048
 END_ID = 0
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 500_000
+
+
+def marked_letters(tokenizer) -> frozenset[str]:
+    """Letters that the tokenizer's normalizing does not turn into letters alone."""
+    if tokenizer.normalizer is None:
+        return frozenset()
+    letters = [c for c in map(chr, range(128, sys.maxunicode)) if c.isalpha()]
+    normal = tokenizer.normalizer.normalize_str("\n".join(f"a{c}" for c in letters)).split("\n")
+    if len(normal) != len(letters):
+        normal = map(tokenizer.normalizer.normalize_str, letters)
+    return frozenset(c for c, n in zip(letters, normal) if not n.isalpha())
 
 
 class WordIds(dict):
@@ -34,28 +47,50 @@ class WordIds(dict):
 
     The tokenizer splits at white space, and between letters and punctuation,
     before anything else. So a text's ids are those of its words in order, and
-    a word with a full stop or comma behind it has the ids of both.
+    a word with a full stop or comma behind it has the ids of both. That holds
+    for words that are still letters alone after the tokenizer's normalizing,
+    which turns some letters into a letter and a mark.
     ``self[word]`` is the word's number; each word has a core and a mark.
     """
 
     MARKS = ("", ".", ",")
 
-    def __init__(self, tokenizer):
+    def __init__(self, tokenizer, marked: frozenset[str] | None = None):
         self.tokenizer = tokenizer
+        self.marked = marked_letters(tokenizer) if marked is None else marked
         self.closes = np.zeros(tokenizer.get_vocab_size(), bool)
         self.closes[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        self.forget()
-
-    def forget(self):
-        self.clear()
         self.core, self.mark, self.new = array("q"), array("q"), list(self.MARKS)
         self.cores = {core: at for at, core in enumerate(self.MARKS)}
         self.ids = np.zeros(0, np.uint32)
         self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.slices_with = np.zeros(0, np.int32)
+
+    def forget(self):
+        """Drop the words that a single slice has used since the last time; common ones stay encoded."""
+        kept = np.flatnonzero(self.slices_with > 1)
+        words, names = list(self), list(self.cores)
+        core, mark = (np.frombuffer(side, np.int64)[kept] for side in (self.core, self.mark))
+        cores = np.union1d(core, np.arange(len(self.MARKS)))
+        self.clear()
+        self.update(zip([words[at] for at in kept.tolist()], range(len(kept))))
+        self.cores = dict(zip([names[at] for at in cores.tolist()], range(len(cores))))
+        self.core, self.mark = (array("q", side.tobytes()) for side in (np.searchsorted(cores, core), mark))
+        self.ids, self.sizes = self._ids_of(cores), self.sizes[cores]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.slices_with = np.zeros(len(kept), np.int32)
+
+    def _ids_of(self, parts: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[parts]
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(self.starts[parts] - (ends - sizes), sizes) + np.arange(sizes.sum())]
+
+    def _letters(self, core: str) -> bool:
+        return core.isalpha() and (core.isascii() or self.marked.isdisjoint(core))
 
     def __missing__(self, word):
         core, mark = word, 0
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
+        if word[-1:] in (".", ",") and self._letters(word[:-1]):
             core, mark = word[:-1], self.cores[word[-1]]
         if core.isascii() and core.isalpha():
             core = core.lower()
@@ -72,7 +107,7 @@ class WordIds(dict):
         """Encode new cores; those of letters alone together, told apart by their closing tokens."""
         starts, sizes = np.zeros(len(self.new), np.int64), np.zeros(len(self.new), np.int64)
         found, made = [self.ids], len(self.ids)
-        letters = np.fromiter(map(str.isalpha, self.new), bool, len(self.new))
+        letters = np.fromiter(map(self._letters, self.new), bool, len(self.new))
         plain, other = np.flatnonzero(letters), np.flatnonzero(~letters).tolist()
         for start in range(0, len(plain), 1000):
             chosen = plain[start:start + 1000]
@@ -105,13 +140,14 @@ class WordIds(dict):
         words = np.fromiter(map(self.__getitem__, chain.from_iterable(split)), np.int64)
         if self.new:
             self._encode_new()
+        used = (np.bincount(words, minlength=len(self)) > 0).astype(np.int32)
+        used[:len(self.slices_with)] += self.slices_with
+        self.slices_with = used
         parts = np.column_stack([np.frombuffer(side, np.int64)[words] for side in (self.core, self.mark)]
                                 ).ravel() if len(words) else words
-        sizes = self.sizes[parts]
-        ends = np.cumsum(sizes)
-        at = np.repeat(self.starts[parts] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
+        ends = np.append(0, np.cumsum(self.sizes[parts]))
         text_ends = 2 * np.cumsum([0] + [len(s) for s in split])
-        return self.ids[at], np.diff(np.append(0, ends)[text_ends])
+        return self._ids_of(parts), np.diff(ends[text_ends])
 
 
 def token_pieces(docs: DataFrame, tokenizer: bytes, capacity: int = CAPACITY, doc_id: str = "doc_id",
@@ -125,10 +161,11 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, capacity: int = CAPACITY, do
     """
     kind = docs.schema[doc_id].dataType.simpleString()
 
+    marked = marked_letters(Tokenizer.from_str(tokenizer.decode()))
+
     def cut(batches):
-        from tokenizers import Tokenizer
-        words = WordIds(Tokenizer.from_str(tokenizer.decode()))
-        for batch in slices(batches, 1, most_bytes=2 << 20):
+        words = WordIds(Tokenizer.from_str(tokenizer.decode()), marked)
+        for batch in slices(batches, 1, most_bytes=512 << 10):
             ids, counts = words.encode(batch.column(1).to_pylist())
             out, at = [], 0
             for row, count in enumerate(counts):
