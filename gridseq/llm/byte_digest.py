@@ -1,6 +1,6 @@
 """Fingerprints of documents from their statistically improbable byte windows.
 
-Every 64-byte window is ranked by how rare its entropy is in the corpus. The
+Every 16-byte window is ranked by how rare its entropy is in the corpus. The
 windows that are rarest within their neighbourhood are hashed into a chain of
 Bloom filters, and two documents are as alike as their filters overlap beyond
 chance.
@@ -20,11 +20,11 @@ from pyspark.sql.types import LongType
 from gridseq.functions.shipping import ship_with_tasks
 from gridseq.llm.text import documents, slices, utf8
 
-WINDOW = 64
+WINDOW = 16
 LEVELS = 1000
 WEAKEST = 100
-NEIGHBOURHOOD = 64
-LEAST_VOTES = 16
+NEIGHBOURHOOD = 32
+LEAST_VOTES = 8
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 HASHES = 5
@@ -35,7 +35,7 @@ GAIN = np.array([0] + [round(65536 * ((c + 1) * np.log2(c + 1) - c * np.log2(c))
 
 
 def entropy_levels(data: np.ndarray) -> np.ndarray:
-    """Entropy of the 64 bytes from each position on, in LEVELS steps.
+    """Entropy of the WINDOW bytes from each position on, in LEVELS steps.
 
     From one window to the next, one byte leaves and one enters; what changes
     depends only on how often each of them occurs among the bytes between.
@@ -49,7 +49,7 @@ def entropy_levels(data: np.ndarray) -> np.ndarray:
             before[back:] += same
             after[:-back] += same
         total = np.append(GAIN[before[:WINDOW]].sum(), GAIN[before[WINDOW:]] - GAIN[after[:-WINDOW]])
-        level = LEVELS - np.cumsum(total) * LEVELS // (65536 * WINDOW * 6)
+        level = LEVELS - np.cumsum(total) * LEVELS // round(65536 * WINDOW * np.log2(WINDOW))
         found.append(level.astype(np.int16))
     return np.concatenate(found)
 
@@ -95,8 +95,9 @@ def digest(texts: pa.Array, ranks: np.ndarray) -> list[np.ndarray]:
     """The Bloom filters of each text, one row of 256 bytes per filter.
 
     A window is chosen if it is the rarest of its NEIGHBOURHOOD for at least
-    LEAST_VOTES neighbourhoods. A text in which no window stands out, such as
-    a very short one, is one feature as a whole; an empty text has none.
+    LEAST_VOTES neighbourhoods. A text of a few words, too short for that, is
+    one feature as a whole, as is one whose windows all repeat a byte or two;
+    an empty text has none.
     """
     data, offsets = utf8(texts)
     inside = _inside(data, offsets)
@@ -106,7 +107,7 @@ def digest(texts: pa.Array, ranks: np.ndarray) -> list[np.ndarray]:
     key[~inside | (level < WEAKEST)] = never
     # Windows that run into the next text separate the neighbourhoods of two texts.
     best = np.append(key, np.full(NEIGHBOURHOOD, never))
-    for step in (1, 2, 4, 8, 16, 32):
+    for step in 2 ** np.arange(NEIGHBOURHOOD.bit_length() - 1):
         best = np.minimum(best[:-step], best[step:])
     best = best[:len(key)][inside]
     best = best[best < never] & ((1 << 40) - 1)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,21 +167,26 @@ def predict_languages(docs: DataFrame, model: dict | None, doc_id: str = "doc_id
     return rows.mapInArrow(score, f"doc_id {kind}, lang_pred string, score double")
 
 
-def drop_undetermined(docs: DataFrame, text: str = "text", **columns) -> DataFrame:
-    """The documents whose language can be told, all columns kept.
+def with_known_language(docs: DataFrame, text: str = "text", lang: str = "lang", **columns) -> DataFrame:
+    """The documents whose language can be told, with it filled in where ``lang`` is null.
 
-    Where no document has a language to learn from, those with a letter stay.
+    All columns are kept, and so are the languages already given. Null texts
+    and texts without a letter go. Where no document has a language to learn
+    from, the others stay as they are. Repeated rows are treated alike.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(train(docs, text=text, **columns))
-    at = docs.columns.index(text)
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs, text=text, lang=lang, **columns))
+    at, lang_at = docs.columns.index(text), docs.columns.index(lang)
 
     def keep(batches):
         for batch in slices(batches, at, most_rows=256):
-            if shared.value is None:
-                stays = has_letter(batch.column(at))
-            else:
-                stays = [n != UNDETERMINED for n in predict(shared.value, batch.column(at))[0]]
-            yield batch.filter(pa.array(stays, pa.bool_()))
+            known = np.array(batch.column(lang_at).is_valid())
+            stays, names = has_letter(batch.column(at)), np.full(len(batch), None, object)
+            asked = np.flatnonzero(stays & ~known)
+            if shared.value is not None and len(asked):
+                names[asked] = predict(shared.value, batch.column(at).take(pa.array(asked)))[0]
+            given = batch.column(lang_at)
+            filled = pc.coalesce(given, pa.array(names, given.type))
+            yield batch.set_column(lang_at, batch.schema.field(lang_at), filled).filter(pa.array(stays, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 
