@@ -23,12 +23,12 @@ from pyspark.sql import Window
 from tokenizers import Tokenizer
 
 from gridseq.functions.shipping import ship_with_tasks
-from gridseq.llm.text import documents, slices, tokenizer_file
+from gridseq.llm.text import documents, kept_in_worker, slices, tokenizer_file
 from gridseq.session import materialize
 
 CAPACITY = 2048
 END_ID = 0
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
 
 
 def marked_letters(tokenizer) -> frozenset[str]:
@@ -50,33 +50,34 @@ class WordIds(dict):
     a word with a full stop or comma behind it has the ids of both. That holds
     for words that are still letters alone after the tokenizer's normalizing,
     which turns some letters into a letter and a mark.
-    ``self[word]`` is the word's number; each word has a core and a mark.
+    ``self[word]`` is the word's number. Each word consists of a core and a
+    mark, words themselves; only those that are their own core are encoded.
     """
 
     MARKS = ("", ".", ",")
 
     def __init__(self, tokenizer, marked: frozenset[str] | None = None):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.tokenize = tokenizer, tokenizer.model.tokenize
         self.marked = marked_letters(tokenizer) if marked is None else marked
         self.closes = np.zeros(tokenizer.get_vocab_size(), bool)
         self.closes[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        self.core, self.mark, self.new = array("q"), array("q"), list(self.MARKS)
-        self.cores = {core: at for at, core in enumerate(self.MARKS)}
+        self.core, self.mark, self.new, self.new_at = array("q"), array("q"), [], []
         self.ids = np.zeros(0, np.uint32)
         self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.slices_with = np.zeros(0, np.int32)
+        for mark in self.MARKS:
+            self[mark]
 
     def forget(self):
         """Drop the words that a single slice has used since the last time; common ones stay encoded."""
-        kept = np.flatnonzero(self.slices_with > 1)
-        words, names = list(self), list(self.cores)
-        core, mark = (np.frombuffer(side, np.int64)[kept] for side in (self.core, self.mark))
-        cores = np.union1d(core, np.arange(len(self.MARKS)))
+        core, mark = (np.frombuffer(side, np.int64) for side in (self.core, self.mark))
+        used = np.flatnonzero(self.slices_with > 1)
+        kept = np.unique(np.concatenate([np.arange(len(self.MARKS)), core[used], used]))
+        words, core, mark = list(self), np.searchsorted(kept, core[kept]), mark[kept]
         self.clear()
         self.update(zip([words[at] for at in kept.tolist()], range(len(kept))))
-        self.cores = dict(zip([names[at] for at in cores.tolist()], range(len(cores))))
-        self.core, self.mark = (array("q", side.tobytes()) for side in (np.searchsorted(cores, core), mark))
-        self.ids, self.sizes = self._ids_of(cores), self.sizes[cores]
+        self.core, self.mark = array("q", core.tobytes()), array("q", mark.tobytes())
+        self.ids, self.sizes = self._ids_of(kept), self.sizes[kept]
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.slices_with = np.zeros(len(kept), np.int32)
 
@@ -91,28 +92,39 @@ class WordIds(dict):
     def __missing__(self, word):
         core, mark = word, 0
         if word[-1:] in (".", ",") and self._letters(word[:-1]):
-            core, mark = word[:-1], self.cores[word[-1]]
+            core, mark = word[:-1], self[word[-1]]
         if core.isascii() and core.isalpha():
             core = core.lower()
-        number = self.cores.get(core)
-        if number is None:
-            self.cores[core] = number = len(self.cores)
-            self.new.append(core)
+        number = len(self) if core == word else self[core]
+        at = len(self)
+        if number == at:
+            self.new.append(word)
+            self.new_at.append(at)
         self.core.append(number)
         self.mark.append(mark)
-        self[word] = at = len(self)
+        self[word] = at
         return at
 
     def _encode_new(self):
-        """Encode new cores; those of letters alone together, told apart by their closing tokens."""
+        """Encode new cores.
+
+        Lower-case ASCII words skip normalizing and splitting, which leave them
+        as they are. Others of letters alone are encoded together and told
+        apart by their closing tokens.
+        """
         starts, sizes = np.zeros(len(self.new), np.int64), np.zeros(len(self.new), np.int64)
-        found, made = [self.ids], len(self.ids)
         letters = np.fromiter(map(self._letters, self.new), bool, len(self.new))
-        plain, other = np.flatnonzero(letters), np.flatnonzero(~letters).tolist()
+        ascii_ = letters & np.fromiter(map(str.isascii, self.new), bool, len(self.new))
+        tokens = [self.tokenize(self.new[at]) for at in np.flatnonzero(ascii_)]
+        sizes[ascii_] = list(map(len, tokens))
+        starts[ascii_] = len(self.ids) + np.cumsum(sizes[ascii_]) - sizes[ascii_]
+        found = [self.ids, np.fromiter((t.id for t in chain.from_iterable(tokens)), np.uint32)]
+        made = sum(map(len, found))
+        plain, other = np.flatnonzero(letters & ~ascii_), np.flatnonzero(~letters).tolist()
         for start in range(0, len(plain), 1000):
             chosen = plain[start:start + 1000]
             joined = " ".join([self.new[at] for at in chosen])
-            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, np.uint32)
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
             ends = np.flatnonzero(self.closes[ids]) + 1
             if len(ends) == len(chosen):
                 sizes[chosen] = np.diff(ends, prepend=0)
@@ -129,8 +141,10 @@ class WordIds(dict):
                 starts[at], sizes[at] = made, len(found[-1])
                 made += len(found[-1])
         self.ids = np.concatenate(found)
-        self.starts, self.sizes = np.append(self.starts, starts), np.append(self.sizes, sizes)
-        self.new = []
+        more = np.zeros(len(self) - len(self.sizes), np.int64)
+        self.starts, self.sizes = np.append(self.starts, more), np.append(self.sizes, more)
+        self.starts[self.new_at], self.sizes[self.new_at] = starts, sizes
+        self.new, self.new_at = [], []
 
     def encode(self, texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the number of ids of each text."""
@@ -138,7 +152,7 @@ class WordIds(dict):
             self.forget()
         split = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
         words = np.fromiter(map(self.__getitem__, chain.from_iterable(split)), np.int64)
-        if self.new:
+        if len(self) > len(self.sizes):
             self._encode_new()
         used = (np.bincount(words, minlength=len(self)) > 0).astype(np.int32)
         used[:len(self.slices_with)] += self.slices_with
@@ -164,7 +178,8 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, capacity: int = CAPACITY, do
     marked = marked_letters(Tokenizer.from_str(tokenizer.decode()))
 
     def cut(batches):
-        words = WordIds(Tokenizer.from_str(tokenizer.decode()), marked)
+        words = kept_in_worker(("words", zlib.crc32(tokenizer)),
+                               lambda: WordIds(Tokenizer.from_str(tokenizer.decode()), marked))
         for batch in slices(batches, 1, most_bytes=512 << 10):
             ids, counts = words.encode(batch.column(1).to_pylist())
             out, at = [], 0

@@ -8,6 +8,8 @@ single longer text forms a slice of its own.
 from __future__ import annotations
 
 import os
+import sys
+import types
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +57,18 @@ def bounded_sample(rows: DataFrame, label: str, doc_id: str, per_label: int) ->
     return rows.filter(fraction_of(F.lit("sample"), doc_id) < rate)
 
 
+def kept_in_worker(key, make):
+    """What ``make`` returned for ``key`` in an earlier task of this Python process, or now.
+
+    Task code arrives anew with every task, so what is costly to build is kept
+    in a module of its own.
+    """
+    store = vars(sys.modules.setdefault("gridseq_kept", types.ModuleType("gridseq_kept")))
+    if key not in store:
+        store[key] = make()
+    return store[key]
+
+
 def slices(batches, text_at: int, most_bytes: int = 4 << 20, most_rows: int = 4096):
     """Cut record batches into runs of rows holding at most ``most_bytes`` of text."""
     for batch in batches:
