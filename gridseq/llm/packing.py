@@ -28,7 +28,7 @@ from gridseq.session import materialize
 
 CAPACITY = 2048
 END_ID = 0
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def marked_letters(tokenizer) -> frozenset[str]:
