@@ -1,9 +1,9 @@
 """Remove passages that an earlier document already has.
 
 Every byte covered by a 50-byte string that also starts in a document with a
-smaller id goes. Equal strings are found by sorting suffixes: first byte by
-byte down to a shallow depth, then, where long common prefixes remain, by
-tries that store only where strings branch.
+smaller id goes. Equal strings are found by sorting suffixes: first by their
+first 16 bytes, all at once, then, where long common prefixes remain, by tries
+that store only where strings branch.
 
 Only strings that can repeat are sorted. Each 50-byte string is filed under the
 least hash among its 24-byte parts, which equal strings share; parts that occur
