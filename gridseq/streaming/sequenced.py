@@ -101,18 +101,27 @@ class InSequence(StatefulProcessor):
                     yield out(*found)
             self.rule.save()
 
+    def _stored(self) -> list:
+        make = Row(*self.schema.fieldNames())
+        return [make(*row) for row in self.waiting.get()]
+
+    def _first_copies(self, rows: list) -> dict:
+        """The rows by their place; of several copies, the one with the earliest time."""
+        number, tie, at = self.at
+        return {(row[number], row[tie]): row for row in sorted(rows, key=lambda r: r[at] or 0, reverse=True)}
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         number, tie, at = self.at
         next_, timer, waits = self.progress.get() or (1, None, False)
-        new = {(row[number], row[tie]): row for row in rows if row[number] is not None and row[number] >= next_}
-        if not new:
+        rows = [row for row in rows if row[number] is not None and row[number] >= next_]
+        if not rows:
             return
-        latest = max((row[at] or 0) for row in new.values()) // 1000
-        if waits and any(place[0] == next_ for place in new):
-            make = Row(*self.schema.fieldNames())
-            new = {(row[number], row[tie]): make(*row) for row in self.waiting.get()} | new
+        latest = max(row[at] or 0 for row in rows) // 1000
+        if waits and any(row[number] == next_ for row in rows):
+            rows += self._stored()
             self.waiting.clear()
             waits = False
+        new = self._first_copies(rows)
         ready, upto = [], next_ - 1
         for place in sorted(new):
             if place[0] > upto + 1:
@@ -135,8 +144,7 @@ class InSequence(StatefulProcessor):
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         """Apply what still waits, without its missing predecessors."""
-        make, (number, tie, _) = Row(*self.schema.fieldNames()), self.at
-        rows = {(row[number], row[tie]): make(*row) for row in self.waiting.get()}
+        rows = self._first_copies(self._stored())
         yield from self._applied(key, [rows[place] for place in sorted(rows)])
         self.waiting.clear()
         if self.patience_ms is None:
@@ -153,7 +161,8 @@ def fold_in_sequence(sdf: DataFrame, keys, number: str, tie: str, rule: Rule, sc
                      patience: str | None = None) -> DataFrame:
     """Apply ``rule`` to each key's rows in the order of ``number``, which counts from 1, then ``tie``.
 
-    A row whose number was applied in an earlier micro-batch is a copy and is
+    Of copies that arrive together the earliest by event time counts. A row
+    whose number was applied in an earlier micro-batch is a copy and is
     ignored, as are rows without a number. The stream comes from
     :func:`timed`. Emits rows of ``schema``.
     """

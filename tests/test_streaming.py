@@ -145,6 +145,24 @@ def test_decisions_are_final_and_match_the_batch_job(spark, split_source, path,
     assert before == {tuple(r) for r in want.collect()} and before
 
 
+def test_the_first_copy_of_a_click_counts(spark):
+    """Made-up clicks: resent copies have lost their item; number 2 first arrives behind a gap."""
+    schema = "game long, seq long, id long, at timestamp_ntz, item string"
+    start, later = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
+    files = [[(1, 2, 2, start, "b"), (1, 3, 3, later, None)], [(1, 2, 2, later, None), (1, 3, 3, start, "c")],
+             [(1, 1, 1, start, "a"), (1, 1, 1, later, None)]]
+    folder, out = fresh(), fresh()
+    for number, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{number}")
+    stream = timed(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/*"), "at")
+    with rocksdb_state(spark):
+        (toggles_in_sequence(stream, "game", "seq", "id", F.col("item"), F.lit(5), F.lit(False), ["seq"])
+         .writeStream.format("parquet").option("checkpointLocation", f"{out}/c")
+         .trigger(availableNow=True).start(f"{out}/o").awaitTermination())
+    found = spark.read.parquet(f"{out}/o").select("seq", "active_count").collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_waiting_ends_and_idle_games_are_forgotten_after_the_patience(spark):
     """Made-up clicks: number 2 of game 1 never arrives; game 2 moves the time on."""
     schema = "game long, seq long, id long, at timestamp_ntz, item string"
