@@ -1,5 +1,7 @@
 """Board-derived two-player jobs against plain-Python walks over the accepted moves."""
 
+import random
+import time
 from collections import defaultdict
 
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridseq.plans import two_player
 from gridseq.sources.tables import Tables
+from tests.tables import game, make_tables, moves_from
 
 DIRS = {"h": (0, 1), "v": (1, 0), "d": (1, 1), "a": (1, -1)}
 
@@ -124,3 +127,16 @@ def test_board_replay(spark, data):
     got = {(r.game_id, r.round, r.step): (r.seq, r.board)
            for r in two_player.board_replay(t).collect()}
     assert got == expected
+
+
+def test_large_final_board_takes_time_by_its_cells(spark):
+    n = 30
+    order = [(r, c) for r in range(n) for c in range(n)]
+    random.Random(5).shuffle(order)
+    t = make_tables(spark, boards=[(1, "tictactoe", n, n, n, None, "Large")], games=[game(1, 1)],
+                    moves=moves_from(1, order))
+    started = time.monotonic()
+    board = two_player.final_board_matrix(t).first().board
+    assert time.monotonic() - started < 60
+    value = {cell: i % 2 for i, cell in enumerate(order)}
+    assert board == [[value[r, c] for c in range(n)] for r in range(n)]
