@@ -19,3 +19,8 @@ CASES = [
 def test_matches_expected_sql(spark, data_root, name, fn, sql, folder):
     path = f"{data_root}/{folder}"
     assert_same(fn(spark, path), sql, path)
+
+
+def test_duplicate_report_keeps_no_table_of_moves(spark, sf0001):
+    plan = clicks.duplicate_click_report(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [move_id" not in plan
