@@ -276,9 +276,25 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple]:
     return runs
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") -> DataFrame:
+def _plan(counts: dict[str, dict[int, int]], capacity: int) -> list[tuple]:
+    """The runs of ``plan_sequences`` for each group, with sequences numbered on from group to group."""
+    plan, made = [], 0
+    for group, own in sorted(counts.items()):
+        runs = [(group, of, first, last, each, made + sequence, place)
+                for of, first, last, each, sequence, place in plan_sequences(own, capacity)]
+        made = max((sequence + (last - first) // each + 1 for _, _, first, last, each, sequence, _ in runs),
+                   default=made)
+        plan += runs
+    return plan
+
+
+def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length",
+         within: str | None = None) -> DataFrame:
     """Give every row of ``pieces`` a sequence_id and its offset in that sequence.
 
+    Only rows with the same text in ``within`` (null counts as empty) share a
+    sequence; it should have few values, such as languages.
+
     Lengths must lie between 1 and ``capacity``. Rows of equal length are
     interchangeable; repeated rows are placed separately. Columns of the input
     stay as they are. No rows give no rows.
@@ -289,17 +305,22 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
         F.struct(*[F.col(f"`{c}`") for c in pieces.columns]).alias("row"),
         F.coalesce(inside.cast("long"), size).alias("size"), F.spark_partition_id().alias("part"),
         F.monotonically_increasing_id().alias("nth")))
-    counts = rows.groupBy("part", "size").count()
-    runs = plan_sequences({r[0]: r[1] for r in counts.groupBy("size").agg(F.sum("count")).collect()}, capacity)
-    schema = "of long, first long, last long, each long, sequence long, place long"
+    group = F.coalesce(F.col(f"row.{within}"), F.lit("")) if within else F.lit("")
+    rows = rows.withColumn("group", group)
+    counts = rows.groupBy("part", "group", "size").count()
+    totals = {}
+    for found, length_, n in counts.groupBy("group", "size").agg(F.sum("count")).collect():
+        totals.setdefault(found, {})[length_] = n
+    runs = _plan(totals, capacity)
+    schema = "in_group string, of long, first long, last long, each long, sequence long, place long"
     plan = rows.sparkSession.createDataFrame(runs, schema)
-    before = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("part", "size", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    number = F.row_number().over(Window.partitionBy("part", "size").orderBy("nth")) - 1
-    placed = (rows.withColumn("inside", number).join(starts, ["part", "size"])
+    before = Window.partitionBy("group", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("part", "group", "size", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    number = F.row_number().over(Window.partitionBy("part", "group", "size").orderBy("nth")) - 1
+    placed = (rows.withColumn("inside", number).join(starts, ["part", "group", "size"])
               .withColumn("number", F.col("start") + F.col("inside"))
-              # One run per length and gap at most: its size depends on the capacity alone.
-              .join(F.broadcast(plan), (F.col("size") == F.col("of"))
+              # One run per group, length and gap at most, however many pieces there are.
+              .join(F.broadcast(plan), (F.col("group") == F.col("in_group")) & (F.col("size") == F.col("of"))
                     & F.col("number").between(F.col("first"), F.col("last"))))
     nth = F.col("number") - F.col("first")
     return placed.select("row.*", (F.col("sequence") + F.floor(nth / F.col("each"))).alias("sequence_id"),
@@ -307,10 +328,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
 
 
 def pack_documents(docs: DataFrame, tokenizer: bytes | None = None, capacity: int = CAPACITY,
-                   doc_id: str = "doc_id", text: str = "text", with_ids: bool = False) -> DataFrame:
-    """Tokenize ``docs``, cut what is longer than a sequence, and pack the pieces."""
+                   doc_id: str = "doc_id", text: str = "text", with_ids: bool = False,
+                   within: str | None = None) -> DataFrame:
+    """Tokenize ``docs``, cut what is longer than a sequence, and pack the pieces.
+
+    ``within`` names a column of the pieces, such as a field of ``doc_id``; see :func:`pack`.
+    """
     tokenizer = tokenizer or tokenizer_file("word_bpe_49k.json")
-    return pack(token_pieces(docs, tokenizer, capacity, doc_id, text, with_ids), capacity)
+    return pack(token_pieces(docs, tokenizer, capacity, doc_id, text, with_ids), capacity, within=within)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
