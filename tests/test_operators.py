@@ -164,3 +164,14 @@ def test_one_key_with_half_of_all_rows_is_split_in_buckets(spark):
                                bucket=F.floor(F.col("seq") / 1000))
         columns = ["k", "seq", "episode", "is_reset"]
         assert sorted(plain.select(columns).collect()) == sorted(split.select(columns).collect())
+
+
+def test_neighbor_count_needs_no_join_and_crosses_bands_of_a_tall_grid(spark):
+    rows = [(1, r, c, (r * 7 + c * 3) % 4 == 0) for r in range(1020, 1030) for c in range(3)]
+    cells = spark.createDataFrame(rows, "g long, row long, col long, f boolean")
+    out = neighbor_count(cells, "g", F.col("f"), 1029, 3)
+    assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
+    flagged = {(r, c) for _, r, c, f in rows if f}
+    expected = {(r, c): sum((r + dr, c + dc) in flagged for dr in (-1, 0, 1) for dc in (-1, 0, 1) if dr or dc)
+                if r < 1029 else 0 for _, r, c, _ in rows}
+    assert {(r.row, r.col): r.neighbors for r in out.collect()} == expected
