@@ -23,6 +23,7 @@ from gridseq.plans.clicks import GAME_ORDER
 from gridseq.plans.minesweeper import (
     ROUND, _click_rows_with_truth, minesweeper_results, truth_cells,
 )
+from gridseq.session import materialize
 from gridseq.sources.tables import Tables, job
 
 FIRST_CLICKS = 5
@@ -68,9 +69,10 @@ def win_probability_model(t: Tables) -> DataFrame:
     ``split`` is ``train`` or ``test`` (a stable hash of game_id); compare
     ``p_win`` with ``won`` on the test rows to judge the model.
     """
-    data = first_click_features(t).withColumn(
+    # Fitting and scoring read the features, one small row per round, from disk.
+    data = materialize(first_click_features(t).withColumn(
         "split", F.when(F.pmod(F.xxhash64("game_id"), F.lit(100)) < HOLDOUT_PERCENT, "test")
-                  .otherwise("train"))
+                  .otherwise("train")))
     assembler = VectorAssembler(inputCols=[c for c in FEATURES], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="won", maxIter=50, regParam=0.01)
     model = Pipeline(stages=[assembler, lr]).fit(data.filter(F.col("split") == "train"))

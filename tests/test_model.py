@@ -21,3 +21,8 @@ def test_model_beats_base_rate_on_held_out_games(spark, sf001):
     # The split depends only on game_id.
     assert scored.groupBy("game_id").agg(F.count_distinct("split").alias("s")) \
                  .filter("s > 1").count() == 0
+
+
+def test_scoring_reads_stored_features(spark, sf0001):
+    plan = model.win_probability_model(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Relation" not in plan and "Window" not in plan
