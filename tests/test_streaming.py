@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridseq.plans import clicks, ingest, minesweeper, two_player
 from gridseq.sources.tables import Tables
 from gridseq.streaming import clicks as live, decisions
-from gridseq.streaming.sequenced import rocksdb_state, stream_first_seen, timed, toggles_in_sequence
+from gridseq.streaming.sequenced import rocksdb_state, stream_first_seen, timed, toggles_in_sequence, with_history
 from tests.oracle import spark_rows
 
 
@@ -196,3 +196,8 @@ def test_first_seen_takes_copies_in_time_order_and_again_after_the_delay(spark):
         (stream_first_seen(stream, "id", "at", "1 day").writeStream.format("parquet")
          .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start(f"{out}/o").awaitTermination())
     assert sorted(r["name"] for r in spark.read.parquet(f"{out}/o").collect()) == ["b", "c"]
+
+
+def test_a_game_s_earlier_clicks_are_kept_without_python(spark, split_source):
+    plan = with_history(live.click_stream(spark, split_source), "game_id")._jdf.queryExecution().analyzed().toString()
+    assert "collect_list" in plan and "TransformWithState" not in plan
