@@ -94,3 +94,7 @@ def test_scans_are_pruned(spark, sf0001):
     plan = physical(clicks.clean_clicks(t, variants=two_player.TWO_PLAYER))
     boards_scans = [line for line in plan.splitlines() if "boards.parquet" in line]
     assert boards_scans and all("In(variant" in line for line in boards_scans)
+
+
+def test_clicks_are_sorted_once_for_copies_and_once_for_rounds(spark, sf0001):
+    assert physical(clicks.clean_clicks(Tables(spark, sf0001))).count("Sort [") == 2
