@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from gridseq.operators.grid import line_runs
 from gridseq.plans import clicks, minesweeper, players, reports, snapshots, two_player
 from gridseq.sources.tables import Tables
 
@@ -98,3 +99,8 @@ def test_scans_are_pruned(spark, sf0001):
 
 def test_clicks_are_sorted_once_for_copies_and_once_for_rounds(spark, sf0001):
     assert physical(clicks.clean_clicks(Tables(spark, sf0001))).count("Sort [") == 2
+
+
+def test_runs_are_found_without_an_aggregation(spark):
+    cells = spark.createDataFrame([(1, 0, 0, 1)], "g long, row long, col long, v long").repartition("g")
+    assert "Aggregate" not in physical(line_runs(cells, "g", "v", 2))
