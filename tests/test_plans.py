@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from gridseq.operators.grid import line_runs
+from gridseq.operators.grid import line_runs, run_completions
 from gridseq.plans import clicks, minesweeper, players, reports, snapshots, two_player
 from gridseq.sources.tables import Tables
 
@@ -104,3 +104,9 @@ def test_clicks_are_sorted_once_for_copies_and_once_for_rounds(spark, sf0001):
 def test_runs_are_found_without_an_aggregation(spark):
     cells = spark.createDataFrame([(1, 0, 0, 1)], "g long, row long, col long, v long").repartition("g")
     assert "Aggregate" not in physical(line_runs(cells, "g", "v", 2))
+
+
+def test_run_search_spreads_a_cell_over_its_lines_only(spark):
+    cells = spark.createDataFrame([(1, 0, 0, 1, 1)], "g long, row long, col long, v long, seq long").repartition("g")
+    plan = physical(run_completions(cells, "g", "v", "seq", 4))
+    assert plan.count("Generate ") == 1 and plan.count("Exchange hashpartitioning") == 1
