@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from gridseq.plans import clicks, ingest, minesweeper, two_player
@@ -201,3 +202,14 @@ def test_first_seen_takes_copies_in_time_order_and_again_after_the_delay(spark):
 def test_a_game_s_earlier_clicks_are_kept_without_python(spark, split_source):
     plan = with_history(live.click_stream(spark, split_source), "game_id")._jdf.queryExecution().analyzed().toString()
     assert "collect_list" in plan and "TransformWithState" not in plan
+
+
+def test_a_live_round_holds_no_layout():
+    """Made-up clicks on a 2 x 2 board whose only mine is cell 3 of round 1."""
+    first = Row(board_id=301, height=2, width=2, mines_num=1, action="click", on_board=True, cell=0, seq=1, ts_us=0,
+                laid_out=[0, 1], mined=[])
+    assert decisions.LiveRound.begin(2, first) is None
+    played = decisions.LiveRound.begin(1, first)
+    assert not played.step(first) and not played.mines
+    assert played.step(Row(**first.asDict() | {"cell": 3, "seq": 2, "mined": [1]}))
+    assert played.summary() == (301, "fail", 2, 0, 1, 2, 0)
