@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from gridseq.plans import clicks, ingest, minesweeper, two_player
 from gridseq.sources.tables import Tables
 from gridseq.streaming import clicks as live, decisions
-from gridseq.streaming.sequenced import rocksdb_state, stream_first_seen, timed, toggles_in_sequence, with_history
+from gridseq.streaming.sequenced import (
+    new_items, rocksdb_state, stream_first_seen, timed, toggles_in_sequence, with_history,
+)
 from tests.oracle import spark_rows
 
 
@@ -213,3 +215,9 @@ def test_a_live_round_holds_no_layout():
     assert not played.step(first) and not played.mines
     assert played.step(Row(**first.asDict() | {"cell": 3, "seq": 2, "mined": [1]}))
     assert played.summary() == (301, "fail", 2, 0, 1, 2, 0)
+
+
+def test_new_items_are_gathered_before_the_shuffle(spark, path):
+    plan = new_items(live.click_stream(spark, f"{path}/moves.parquet"), "game_id", "move_id")
+    plan = plan._jdf.queryExecution().analyzed().toString()
+    assert "collect_set" in plan and "TransformWithState" not in plan
