@@ -110,3 +110,7 @@ def test_run_search_spreads_a_cell_over_its_lines_only(spark):
     cells = spark.createDataFrame([(1, 0, 0, 1, 1)], "g long, row long, col long, v long, seq long").repartition("g")
     plan = physical(run_completions(cells, "g", "v", "seq", 4))
     assert plan.count("Generate ") == 1 and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_written_clicks_are_not_shuffled_again(spark, sf0001):
+    assert "Exchange" not in physical(two_player.connect_four_runs(spark, sf0001))
