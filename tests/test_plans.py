@@ -114,3 +114,8 @@ def test_run_search_spreads_a_cell_over_its_lines_only(spark):
 
 def test_written_clicks_are_not_shuffled_again(spark, sf0001):
     assert "Exchange" not in physical(two_player.connect_four_runs(spark, sf0001))
+
+
+def test_flags_are_counted_per_round_before_players_are_joined(spark, sf0001):
+    plan = players.flag_accuracy_by_player(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [game_id" in plan.split("Join Inner")[1]
