@@ -119,3 +119,9 @@ def test_written_clicks_are_not_shuffled_again(spark, sf0001):
 def test_flags_are_counted_per_round_before_players_are_joined(spark, sf0001):
     plan = players.flag_accuracy_by_player(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [game_id" in plan.split("Join Inner")[1]
+
+
+def test_refused_clicks_are_counted_with_the_results(spark, sf0001):
+    t = Tables(spark, sf0001)
+    scans = physical(reports.all_round_results(t)).count("Scan ExistingRDD")
+    assert physical(reports.client_outcome_mix(t)).count("Scan ExistingRDD") == scans
