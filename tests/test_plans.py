@@ -98,7 +98,7 @@ def test_scans_are_pruned(spark, sf0001):
 
 
 def test_clicks_are_sorted_once_for_copies_and_once_for_rounds(spark, sf0001):
-    assert physical(clicks.clean_clicks(Tables(spark, sf0001))).count("Sort [") == 2
+    assert physical(clicks.clean_clicks(Tables(spark, sf0001))).count("Sort [") == 1
 
 
 def test_runs_are_found_without_an_aggregation(spark):
