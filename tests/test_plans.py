@@ -125,3 +125,8 @@ def test_refused_clicks_are_counted_with_the_results(spark, sf0001):
     t = Tables(spark, sf0001)
     scans = physical(reports.all_round_results(t)).count("Scan ExistingRDD")
     assert physical(reports.client_outcome_mix(t)).count("Scan ExistingRDD") == scans
+
+
+def test_the_replay_reads_clean_clicks_as_they_lie(spark, sf0001):
+    under_python = physical(minesweeper._replay(Tables(spark, sf0001))).split("MapInArrow")[1].split("Join")[0]
+    assert "Sort [" not in under_python and "Exchange" not in under_python
