@@ -43,15 +43,20 @@ def sample_exact(df: DataFrame, keys, id_col: str, k: int, seed, mark: bool = Fa
 CORRECT, FALSE_FLAG, MISSED, CLEAR = "correct", "false_flag", "missed", "clear"
 
 
-def reconcile_flags(flags: DataFrame, truth: DataFrame, on, universe: DataFrame | None = None,
+def reconcile_flags(flags: DataFrame | Column, truth: DataFrame | Column, on, universe: DataFrame | None = None,
                     label_col: str = "label") -> DataFrame:
     """Label ids ``correct`` (flagged and true), ``false_flag``, ``missed`` or ``clear``.
 
     Inputs are treated as sets of ``on`` values. Ids of ``universe`` that are
     in neither set are ``clear``. Built as one union and one aggregation (a
     single shuffle, partially aggregated) rather than two outer joins.
+
+    Where ``universe`` has one row per id that tells whether it is in the sets,
+    give ``flags`` and ``truth`` as conditions on it: nothing is then shuffled.
     """
     on = _names(on)
+    if isinstance(flags, Column):
+        return universe.select(*on, _label(flags, truth).alias(label_col))
     parts = [flags.select(*on).withColumn("_rf_f", F.lit(1)).withColumn("_rf_t", F.lit(0)),
              truth.select(*on).withColumn("_rf_f", F.lit(0)).withColumn("_rf_t", F.lit(1))]
     if universe is not None:
@@ -60,8 +65,8 @@ def reconcile_flags(flags: DataFrame, truth: DataFrame, on, universe: DataFrame
     for p in parts[1:]:
         union = union.unionByName(p)
     marks = union.groupBy(*on).agg(F.max("_rf_f").alias("_rf_f"), F.max("_rf_t").alias("_rf_t"))
-    label = (F.when((F.col("_rf_f") == 1) & (F.col("_rf_t") == 1), CORRECT)
-              .when(F.col("_rf_f") == 1, FALSE_FLAG)
-              .when(F.col("_rf_t") == 1, MISSED)
-              .otherwise(CLEAR))
-    return marks.select(*on, label.alias(label_col))
+    return marks.select(*on, _label(F.col("_rf_f") == 1, F.col("_rf_t") == 1).alias(label_col))
+
+
+def _label(flagged: Column, true: Column) -> Column:
+    return F.when(flagged & true, CORRECT).when(flagged, FALSE_FLAG).when(true, MISSED).otherwise(CLEAR)

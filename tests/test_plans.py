@@ -101,19 +101,13 @@ def test_clicks_are_sorted_once_for_copies_and_once_for_rounds(spark, sf0001):
     assert physical(clicks.clean_clicks(Tables(spark, sf0001))).count("Sort [") == 1
 
 
-def test_runs_are_found_without_an_aggregation(spark):
-    cells = spark.createDataFrame([(1, 0, 0, 1)], "g long, row long, col long, v long").repartition("g")
-    assert "Aggregate" not in physical(line_runs(cells, "g", "v", 2))
-
-
-def test_run_search_spreads_a_cell_over_its_lines_only(spark):
-    cells = spark.createDataFrame([(1, 0, 0, 1, 1)], "g long, row long, col long, v long, seq long").repartition("g")
-    plan = physical(run_completions(cells, "g", "v", "seq", 4))
-    assert plan.count("Generate ") == 1 and plan.count("Exchange hashpartitioning") == 1
+def test_the_replay_reads_clean_clicks_as_they_lie(spark, sf0001):
+    under_python = physical(minesweeper._replay(Tables(spark, sf0001))).split("MapInArrow")[1].split("Join")[0]
+    assert "Sort [" not in under_python and "Exchange" not in under_python
 
 
-def test_written_clicks_are_not_shuffled_again(spark, sf0001):
-    assert "Exchange" not in physical(two_player.connect_four_runs(spark, sf0001))
+def test_cells_are_labelled_without_a_shuffle(spark, sf0001):
+    assert "Exchange" not in physical(minesweeper.flag_reconciliation(spark, sf0001))
 
 
 def test_flags_are_counted_per_round_before_players_are_joined(spark, sf0001):
@@ -121,12 +115,22 @@ def test_flags_are_counted_per_round_before_players_are_joined(spark, sf0001):
     assert "Aggregate [game_id" in plan.split("Join Inner")[1]
 
 
+def test_written_clicks_are_not_shuffled_again(spark, sf0001):
+    assert "Exchange" not in physical(two_player.connect_four_runs(spark, sf0001))
+
+
 def test_refused_clicks_are_counted_with_the_results(spark, sf0001):
     t = Tables(spark, sf0001)
     scans = physical(reports.all_round_results(t)).count("Scan ExistingRDD")
     assert physical(reports.client_outcome_mix(t)).count("Scan ExistingRDD") == scans
 
 
-def test_the_replay_reads_clean_clicks_as_they_lie(spark, sf0001):
-    under_python = physical(minesweeper._replay(Tables(spark, sf0001))).split("MapInArrow")[1].split("Join")[0]
-    assert "Sort [" not in under_python and "Exchange" not in under_python
+def test_runs_are_found_without_an_aggregation(spark):
+    cells = spark.createDataFrame([(1, 0, 0, 1)], "g long, row long, col long, v long").repartition("g")
+    assert "Aggregate" not in physical(line_runs(cells, "g", "v", 2))
+
+
+def test_run_search_spreads_a_cell_over_its_lines_only(spark):
+    cells = spark.createDataFrame([(1, 0, 0, 1, 1)], "g long, row long, col long, v long, seq long").repartition("g")
+    plan = physical(run_completions(cells, "g", "v", "seq", 4))
+    assert plan.count("Generate ") == 1 and plan.count("Exchange hashpartitioning") == 1
